@@ -68,8 +68,14 @@ def integral(x: Column) -> Column:
     )
 
 
-def all_integral(arr: Column) -> Column:
-    """True when every element is a non-null number without fractional part."""
+def all_integral(arr: Column, allow_null: bool = False) -> Column:
+    """True when every element is a number without fractional part.
+
+    With ``allow_null`` a null element passes too (labels this pipeline
+    carries through as unknown).
+    """
+    if allow_null:
+        return ~F.exists(arr, lambda x: x.isNotNull() & integral(x).isNull())
     return ~F.exists(arr, lambda x: integral(x).isNull())
 
 
@@ -126,18 +132,22 @@ def parse_features(value: Column) -> Column:
     return parse(text(value), FEATURE_PAYLOAD)
 
 
-def feature_reason(value: Column, typed: Column, n_features: int = len(FEATURES)) -> Column:
+def feature_reason(value: Column, typed: Column, n_features: int = len(FEATURES), allow_null: bool = False) -> Column:
     """Why a feature message cannot be scored, or null when it is valid.
 
     Checked in order: null_value, not_json, not_object, missing_field,
-    bad_type, empty, length_mismatch, ragged_row.
+    bad_type, empty, length_mismatch, ragged_row. With ``allow_null``, null
+    features and labels (as this pipeline writes unknown values) are accepted.
     """
     s = text(value)
     rows, labels = typed["normalized_features"], typed["y_true"]
     keys = parse(s, T.MapType(T.StringType(), T.StringType()))
     kind = json_kind(s)
-    rows_ok = rows.isNotNull() & ~F.exists(rows, lambda r: r.isNull() | F.exists(r, lambda x: x.isNull()))
-    labels_ok = labels.isNotNull() & all_integral(labels)
+    if allow_null:
+        rows_ok = rows.isNotNull() & ~F.exists(rows, lambda r: r.isNull())
+    else:
+        rows_ok = rows.isNotNull() & ~F.exists(rows, lambda r: r.isNull() | F.exists(r, lambda x: x.isNull()))
+    labels_ok = labels.isNotNull() & all_integral(labels, allow_null)
     happy = (first_char(s) == "{") & rows_ok & labels_ok
     return (
         F.when(value.isNull(), F.lit("null_value"))
@@ -170,17 +180,24 @@ def parse_results(value: Column) -> Column:
     return parse(text(value), RESULT_PAYLOAD)
 
 
-def result_reason(value: Column, typed: Column) -> Column:
+def result_reason(value: Column, typed: Column, allow_null: bool = False) -> Column:
     """Why a result message is unusable for monitoring, or null when it is valid.
 
     Checked in order: null_value, not_json, not_object, missing_field,
-    not_int_array, empty, length_mismatch. Any integer code is valid.
+    not_int_array, empty, length_mismatch. Any integer code is valid. With
+    ``allow_null``, null labels (unknown true classes) are accepted.
     """
     s = text(value)
     pred, true = typed["y_pred"], typed["y_true"]
     keys = parse(s, T.MapType(T.StringType(), T.StringType()))
     kind = json_kind(s)
-    happy = (first_char(s) == "{") & pred.isNotNull() & true.isNotNull() & all_integral(pred) & all_integral(true)
+    happy = (
+        (first_char(s) == "{")
+        & pred.isNotNull()
+        & true.isNotNull()
+        & all_integral(pred, allow_null)
+        & all_integral(true, allow_null)
+    )
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~happy & kind.isNull(), F.lit("not_json"))
@@ -200,7 +217,7 @@ def result_arrays(typed: Column) -> tuple[Column, Column]:
 # ---- per-message metrics -------------------------------------------------
 
 def hits(y_true: Column, y_pred: Column) -> Column:
-    """Positions where the two aligned arrays agree."""
+    """Positions where the two aligned arrays agree (a null never agrees)."""
     return F.aggregate(
         F.zip_with(y_true, y_pred, lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda acc, x: acc + x
     )

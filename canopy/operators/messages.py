@@ -95,10 +95,11 @@ def source_rate_per_minute(topic: DataFrame) -> DataFrame:
 
 # ---- processed topic -------------------------------------------------------
 
-def decode_feature_messages(topic: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_feature_messages(topic: DataFrame, dedupe: bool = True, allow_null: bool = False) -> DataFrame:
     msgs = distinct_messages(topic) if dedupe else topic
     typed = msgs.withColumn("_typed", P.parse_features(F.col("value")))
-    checked = typed.select(*_envelope(), P.feature_reason(F.col("value"), F.col("_typed")).alias("reason"), "_typed")
+    reason = P.feature_reason(F.col("value"), F.col("_typed"), allow_null=allow_null)
+    checked = typed.select(*_envelope(), reason.alias("reason"), "_typed")
     valid = F.col("reason").isNull()
     return checked.select(
         "topic", "partition", "offset", "key", "timestamp", "reason",
@@ -123,11 +124,12 @@ def explode_feature_messages(topic: DataFrame) -> DataFrame:
 
 # ---- results topic -------------------------------------------------------
 
-def decode_result_messages(topic: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_result_messages(topic: DataFrame, dedupe: bool = True, allow_null: bool = False) -> DataFrame:
     """Per message: envelope, validity, reason, label arrays and per-message metrics."""
     msgs = distinct_messages(topic) if dedupe else topic
     typed = msgs.withColumn("_typed", P.parse_results(F.col("value")))
-    checked = typed.select(*_envelope(), P.result_reason(F.col("value"), F.col("_typed")).alias("reason"), "_typed")
+    reason = P.result_reason(F.col("value"), F.col("_typed"), allow_null=allow_null)
+    checked = typed.select(*_envelope(), reason.alias("reason"), "_typed")
     y_true, y_pred = P.result_arrays(F.col("_typed"))
     valid = F.col("reason").isNull()
     arrays = checked.select(

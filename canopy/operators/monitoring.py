@@ -25,7 +25,11 @@ def _arrival_bucket(df: DataFrame, rows_per_bucket: int | None) -> F.Column:
 
 def metric_history(decoded: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """Every valid message numbered in arrival order, with running row and hit totals."""
-    m = message_metrics(decoded)
+    return number_messages(message_metrics(decoded), rows_per_bucket)
+
+
+def number_messages(m: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """Number per-message metric rows (n_rows, correct, ...) in arrival order."""
     numbered = number_rows(
         m, [F.col(c) for c in ARRIVAL], _arrival_bucket(m, rows_per_bucket), running=["n_rows", "correct"]
     )

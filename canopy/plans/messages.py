@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.features import ID, LABEL, QUANTITATIVE
@@ -19,6 +19,10 @@ def batch_rows_into_messages(spark: SparkSession, folder: str, key: str = "produ
     return messages.batch_rows_into_messages(Folder(spark, folder).samples, key, batch_size)
 
 
+# Replay sources: key, shard and batch size; a source's partition is its position here.
+REPLAY_SOURCES = (("producer_0", "test_1", 64), ("producer_1", "test_2", 32))
+
+
 def replay_messages(holdout: DataFrame) -> DataFrame:
     """Two class-balanced shards of a hold-out as two keyed sources of JSON messages.
 
@@ -26,33 +30,34 @@ def replay_messages(holdout: DataFrame) -> DataFrame:
     ``producer_1`` in batches of 32; both go to one topic.
     """
     shards = stratified_shards(holdout, SHARD_SALT)
-    first = messages.batch_rows_into_messages(shards.where(F.col("shard") == "test_1").drop("shard"), "producer_0", 64)
-    second = messages.batch_rows_into_messages(shards.where(F.col("shard") == "test_2").drop("shard"), "producer_1", 32)
-    return first.unionByName(second)
+    out = None
+    for key, shard, size in REPLAY_SOURCES:
+        msgs = messages.batch_rows_into_messages(shards.where(F.col("shard") == shard).drop("shard"), key, size)
+        out = msgs if out is None else out.unionByName(msgs)
+    return out
 
 
-def publish_replay(replayed: DataFrame, topic_dir: str, topic: str = "raw_data") -> None:
+def publish_replay(replayed: DataFrame, topic_dir: str, topic: str = "raw_data", mode: str = "overwrite") -> None:
     """Write replay messages to a topic folder in Kafka's layout.
 
-    Each source key gets its own partition and offsets follow the message
-    sequence, as a broker would assign them for one producer per key.
+    Each source key has its own partition and offsets follow the message
+    sequence, as a broker assigns them for one producer per partition.
     """
-    keys = F.dense_rank().over(Window.orderBy("key")) - 1
-    rows = replayed.withColumn("partition", keys.cast("int")).withColumn("offset", F.col("seq")).withColumn(
-        "timestamp", F.current_timestamp()
-    )
-    write_topic_files(as_topic_rows(rows, topic), topic_dir, mode="overwrite")
+    part = F.create_map(*[x for i, (key, _, _) in enumerate(REPLAY_SOURCES) for x in (F.lit(key), F.lit(i))])
+    rows = replayed.withColumn("partition", F.element_at(part, F.col("key")).cast("int")).withColumn(
+        "offset", F.col("seq")
+    ).withColumn("timestamp", F.current_timestamp())
+    write_topic_files(as_topic_rows(rows, topic), topic_dir, mode=mode)
 
 
 def replay_holdout_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the hold-out into a raw topic folder; one row per message written."""
     f = Folder(spark, folder)
     replayed = replay_messages(f.holdout)
     topic_dir = posixpath.join(new_run_dir(spark, "replay"), "raw_data")
     publish_replay(replayed, topic_dir)
-    written = spark.read.parquet(topic_dir)
-    return written.select(
-        F.col("key").cast("string").alias("key"), F.col("offset").alias("seq"), "value"
-    ).join(replayed.select("key", "seq", "n_rows", "first_sample_id", "last_sample_id"), ["key", "seq"]).drop("value")
+    written = spark.read.parquet(topic_dir).select(F.col("key").cast("string").alias("key"), F.col("offset").alias("seq"))
+    return written.join(replayed.select("key", "seq", "n_rows", "first_sample_id", "last_sample_id"), ["key", "seq"])
 
 
 def source_message_summary(spark: SparkSession, folder: str) -> DataFrame:
