@@ -15,13 +15,15 @@ projection with no join and no shuffle, identical for tables and streams.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import numpy as np
 import pandas as pd
 
+from canopy.workspace import ship_package
+
 # Largest model (leaf values) that may be compiled into a query plan.
 MAX_MODEL_VALUES = 2_000_000
 
@@ -113,6 +115,7 @@ class TreeEnsemble:
         return pos, thr, vals, np.array(self.classes, dtype=np.int64)
 
     def _scorer(self):
+        ship_package(SparkSession.getActiveSession())
         pos, thr, vals, classes = self.arrays()
         weights = (1 << np.arange(pos.shape[1])).astype(np.int64)
 

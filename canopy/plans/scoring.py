@@ -15,7 +15,7 @@ from canopy.operators import metrics
 from canopy.operators.scaler import Scaler, apply_scaler
 from canopy.operators.trees import TreeEnsemble, log_softmax_at, model_feature_usage as usage_of, softmax, to_matrix
 from canopy.plans.context import DEFAULT_MODEL, Folder
-from canopy.workspace import new_run_dir
+from canopy.workspace import new_run_dir, ship_package
 
 
 def predict_cover_type(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -132,6 +132,7 @@ def loss_by_tree_count(spark: SparkSession, folder: str) -> DataFrame:
     for model_id in _model_ids(f):
         model = f.model(model_id)
         known = scaled.where(F.col(LABEL).isin(list(model.classes))).select(F.col(LABEL).cast("int"), "features")
+        ship_package(spark)
         partial = known.mapInPandas(_curve_partials(model), "trees int, loss double, hits long, n long")
         parts.append(
             partial.groupBy("trees")

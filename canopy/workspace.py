@@ -87,3 +87,39 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
     if not versions:
         return None
     return spark.read.parquet(posixpath.join(base, f"v={versions[-1]}"))
+
+
+# ---- code on executors -------------------------------------------------------
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs that run Python in tasks (vectorised UDFs, ``mapInPandas``) refer to
+    functions of this package. When the package is not installed on the
+    executors, it is zipped on the driver and distributed with
+    ``addPyFile``, Spark's own mechanism for shipping Python code.
+    """
+    import io
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    local = os.path.join(tempfile.mkdtemp(prefix="canopy-pkg-"), "canopy.zip")
+    with open(local, "wb") as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(local)
+    _SHIPPED.add(sc.applicationId)
