@@ -11,6 +11,7 @@ from canopy.operators import messages, metrics, monitoring
 from canopy.plans.context import Folder
 from canopy.streaming.history import HistoryTable
 from canopy.workspace import new_run_dir
+from canopy.plans.sql_fragments import result_messages_ctes
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +96,89 @@ def upsert_metric_history(spark: SparkSession, folder: str) -> DataFrame:
         middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
         table.merge(metrics_rows.where(F.col("timestamp") <= F.lit(middle)))
     return table.read()
+
+
+# ---- SQL statements of what these jobs compute (DuckDB dialect) ----------------
+
+_RES = f"WITH {result_messages_ctes()}"
+
+RESULT_VALIDITY_SQL = _RES + """
+SELECT partition, "offset", key, valid, reason, CASE WHEN valid THEN CAST(len(y_true) AS INTEGER) END AS n FROM res"""
+
+RESULT_ROWS_SQL = _RES + ' SELECT partition, "offset", key, timestamp, pos, y_true, y_pred FROM res_rows'
+
+MESSAGE_ACCURACY_SQL = _RES + ' SELECT partition, "offset", key, n_rows, correct / n_rows AS accuracy FROM res_msg'
+
+MESSAGE_MICRO_F1_SQL = _RES + ' SELECT partition, "offset", key, n_rows, correct / n_rows AS micro_f1 FROM res_msg'
+
+SOURCE_ACCURACY_SQL = _RES + """
+SELECT key, COUNT(*) AS messages, SUM(n_rows) AS rows, SUM(correct) AS correct, SUM(correct) / SUM(n_rows) AS accuracy
+FROM res_msg GROUP BY key"""
+
+SOURCE_CONFUSION_SQL = _RES + """,
+codes AS (SELECT code FROM cover_types),
+keys AS (SELECT DISTINCT key FROM res_msg),
+counts AS (SELECT key, y_true, y_pred, COUNT(*) AS n FROM res_rows GROUP BY ALL)
+SELECT k.key, a.code AS y_true, b.code AS y_pred, COALESCE(c.n, 0) AS n
+FROM keys k CROSS JOIN codes a CROSS JOIN codes b
+LEFT JOIN counts c ON c.key IS NOT DISTINCT FROM k.key AND c.y_true = a.code AND c.y_pred = b.code"""
+
+RUNNING_CLASS_COUNTS_SQL = _RES + " SELECT y_true, COUNT(*) AS n FROM res_rows GROUP BY y_true"
+
+RUNNING_CONFUSION_SQL = _RES + """,
+codes AS (SELECT code FROM cover_types),
+counts AS (SELECT y_true, y_pred, COUNT(*) AS n FROM res_rows GROUP BY ALL)
+SELECT a.code AS y_true, b.code AS y_pred, COALESCE(c.n, 0) AS n
+FROM codes a CROSS JOIN codes b LEFT JOIN counts c ON c.y_true = a.code AND c.y_pred = b.code"""
+
+WIDE_CONFUSION_SQL = _RES + """,
+counts AS (SELECT y_true, y_pred, COUNT(*) AS n FROM res_rows GROUP BY ALL)
+SELECT t.code AS y_true, t.name,
+""" + ",\n".join(
+    f"  COALESCE(SUM(c.n) FILTER (WHERE c.y_pred = {k}), 0) AS p{k}" for k in range(1, 8)
+) + """
+FROM cover_types t LEFT JOIN counts c ON c.y_true = t.code AND c.y_pred IN (SELECT code FROM cover_types)
+GROUP BY t.code, t.name"""
+
+_ORDERED = _RES + """,
+ordered AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY timestamp, partition, "offset") - 1 AS ordinal,
+         SUM(n_rows) OVER (ORDER BY timestamp, partition, "offset" ROWS UNBOUNDED PRECEDING) AS running_rows,
+         SUM(correct) OVER (ORDER BY timestamp, partition, "offset" ROWS UNBOUNDED PRECEDING) AS running_correct
+  FROM res_msg)"""
+
+MESSAGE_HISTORY_SQL = _ORDERED + """
+SELECT ordinal, partition, "offset", key, timestamp, n_rows, correct / n_rows AS accuracy, correct / n_rows AS micro_f1
+FROM ordered"""
+
+RUNNING_ROWS_SQL = _ORDERED + ' SELECT ordinal, partition, "offset", n_rows, running_rows FROM ordered'
+
+CUMULATIVE_ACCURACY_SQL = _ORDERED + """
+SELECT ordinal, partition, "offset", running_rows, running_correct, running_correct / running_rows AS cumulative_accuracy
+FROM ordered"""
+
+ROLLING_ACCURACY_SQL = _RES + """,
+acc AS (SELECT *, correct / n_rows AS accuracy FROM res_msg)
+SELECT key, ROW_NUMBER() OVER w - 1 AS seq, partition, "offset", accuracy,
+       AVG(accuracy) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS rolling_accuracy
+FROM acc WINDOW w AS (PARTITION BY key ORDER BY timestamp, partition, "offset")"""
+
+WORST_MESSAGES_SQL = _RES + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY correct / n_rows, n_rows DESC, partition, "offset") AS INTEGER) AS rank,
+       partition, "offset", key, timestamp, n_rows, correct / n_rows AS accuracy
+FROM res_msg ORDER BY rank LIMIT 20"""
+
+MOST_CONFUSED_SQL = _RES + """,
+dom AS (SELECT y_true, y_pred, COUNT(*) AS n FROM res_rows
+        WHERE y_true IN (SELECT code FROM cover_types) AND y_pred IN (SELECT code FROM cover_types) GROUP BY ALL),
+ranked AS (SELECT *, n / SUM(n) OVER () AS share FROM dom)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n DESC, y_true, y_pred) AS INTEGER) AS rank, y_true, y_pred, n, share
+FROM ranked WHERE y_true <> y_pred ORDER BY rank LIMIT 10"""
+
+HOURLY_ACCURACY_SQL = _RES + """
+SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS window_start, time_bucket(INTERVAL 1 HOUR, timestamp) + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS messages, SUM(n_rows) AS rows, SUM(correct) AS correct, SUM(correct) / SUM(n_rows) AS accuracy
+FROM res_msg GROUP BY ALL"""
+
+MERGED_HISTORY_SQL = _RES + """
+SELECT topic, partition, "offset", key, timestamp, n_rows, correct / n_rows AS accuracy FROM res_msg"""

@@ -16,6 +16,7 @@ from canopy.operators.scaler import Scaler, apply_scaler
 from canopy.operators.trees import TreeEnsemble, log_softmax_at, model_feature_usage as usage_of, softmax, to_matrix
 from canopy.plans.context import DEFAULT_MODEL, Folder
 from canopy.workspace import new_run_dir, ship_package
+from canopy.plans.sql_fragments import scaled_ctes, scaler_ctes, split_ctes, tree_scores_ctes
 
 
 def predict_cover_type(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -202,3 +203,34 @@ def model_save_reload(spark: SparkSession, folder: str, model_id: str = DEFAULT_
     path = posixpath.join(new_run_dir(spark, "model"), model_id)
     save_model(spark, path, f.model(model_id), f.scaler)
     return score_with_saved(spark, path, f.holdout)
+
+
+# ---- SQL statements of what these jobs compute (DuckDB dialect) ----------------
+
+_SCORED_ALL = (
+    f"WITH {split_ctes()}, split_train AS (SELECT * FROM split WHERE NOT is_test), {scaler_ctes()},"
+    f"{scaled_ctes('cover_samples')}, {tree_scores_ctes()}"
+)
+
+STORED_MODEL_PREDICTIONS_SQL = _SCORED_ALL + """
+SELECT s.sample_id, s.cover_type AS y_true, p.y_pred FROM scaled s JOIN scores_pred p USING (sample_id)"""
+
+_HOLDOUT = _SCORED_ALL + """,
+pairs AS (SELECT s.sample_id, s.cover_type AS y_true, p.y_pred FROM split s JOIN scores_pred p USING (sample_id) WHERE s.is_test)"""
+
+HOLDOUT_ACCURACY_SQL = _HOLDOUT + """
+SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE y_true = y_pred) AS correct,
+       COUNT(*) FILTER (WHERE y_true = y_pred) / COUNT(*) AS accuracy FROM pairs"""
+
+HOLDOUT_CONFUSION_SQL = _HOLDOUT + """,
+codes AS (SELECT code FROM cover_types)
+SELECT a.code AS y_true, b.code AS y_pred, COUNT(p.sample_id) AS n
+FROM codes a CROSS JOIN codes b LEFT JOIN pairs p ON p.y_true = a.code AND p.y_pred = b.code
+GROUP BY a.code, b.code"""
+
+HOLDOUT_PREDICTIONS_SQL = _HOLDOUT + " SELECT sample_id, y_true, y_pred FROM pairs"
+
+FEATURE_USAGE_SQL = """
+SELECT model_id, feature_pos, feature, COUNT(*) AS n_splits, COUNT(DISTINCT tree) AS n_trees,
+       MIN(threshold) AS min_threshold, MAX(threshold) AS max_threshold
+FROM model_splits GROUP BY model_id, feature_pos, feature"""
