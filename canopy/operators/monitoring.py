@@ -33,9 +33,7 @@ def number_messages(m: DataFrame, rows_per_bucket: int | None = None) -> DataFra
     numbered = number_rows(
         m, [F.col(c) for c in ARRIVAL], _arrival_bucket(m, rows_per_bucket), running=["n_rows", "correct"]
     )
-    return numbered.withColumnRenamed("running_n_rows", "running_rows").withColumnRenamed(
-        "running_correct", "running_correct"
-    )
+    return numbered.withColumnRenamed("running_n_rows", "running_rows")
 
 
 def running_row_count(history: DataFrame) -> DataFrame:
@@ -74,7 +72,11 @@ def worst_messages(decoded: DataFrame, k: int = 20) -> DataFrame:
 
 def rolling_message_accuracy(decoded: DataFrame, width: int = 50, rows_per_bucket: int | None = None) -> DataFrame:
     """Per source, mean message accuracy over the latest ``width`` messages."""
-    m = message_metrics(decoded)
+    return rolling_accuracy(message_metrics(decoded), width, rows_per_bucket)
+
+
+def rolling_accuracy(m: DataFrame, width: int = 50, rows_per_bucket: int | None = None) -> DataFrame:
+    """Rolling mean accuracy per source over per-message metric rows."""
     numbered = number_rows(
         m, [F.col(c) for c in ARRIVAL], _arrival_bucket(m, rows_per_bucket), partition_by=["key"], ordinal="seq"
     )

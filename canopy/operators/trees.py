@@ -73,8 +73,13 @@ class TreeEnsemble:
             raise ValueError(f"model {model_id!r} has no leaves")
         if n_values > MAX_MODEL_VALUES:
             raise ValueError(f"model {model_id!r} has {n_values} leaf values; limit is {MAX_MODEL_VALUES}")
-        split_rows = splits.where(F.col("model_id") == model_id).select("tree", "level", "feature_pos", "feature", "threshold").collect()
-        leaf_rows = leaves_m.select("tree", "leaf", "class_code", "value").collect()
+        split_rows = (
+            splits.where(F.col("model_id") == model_id)
+            .select("tree", "level", "feature_pos", "feature", "threshold")
+            .toArrow()
+            .to_pylist()
+        )
+        leaf_rows = leaves_m.select("tree", "leaf", "class_code", "value").toArrow().to_pylist()
         return TreeEnsemble.from_rows(model_id, split_rows, leaf_rows)
 
     @staticmethod

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canopy.operators import messages, metrics, monitoring
 from canopy.plans.context import Folder
 from canopy.streaming.history import HistoryTable
-from canopy.workspace import new_run_dir
+from canopy.workspace import materialize, new_run_dir
 from canopy.plans.sql_fragments import result_messages_ctes
 
 
@@ -18,6 +18,17 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     return messages.decode_result_messages(Folder(spark, folder).topic("result_messages"))
 
 
+def _message_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-message metrics of the results topic, written once for jobs that read them twice.
+
+    Numbering in arrival order first measures the time range and then ranks;
+    reading a written table of one small row per message avoids decoding the
+    topic's payloads twice.
+    """
+    path = posixpath.join(new_run_dir(spark, "message-metrics"), "metrics")
+    return materialize(messages.message_metrics(_decoded(spark, folder)), path)
+
+
 def message_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return messages.message_metrics(_decoded(spark, folder)).select("partition", "offset", "key", "n_rows", "accuracy")
 
@@ -57,20 +68,20 @@ def worst_messages(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def rolling_message_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    return monitoring.rolling_message_accuracy(_decoded(spark, folder))
+    return monitoring.rolling_accuracy(_message_metrics(spark, folder))
 
 
 def metric_history(spark: SparkSession, folder: str) -> DataFrame:
-    h = monitoring.metric_history(_decoded(spark, folder))
+    h = monitoring.number_messages(_message_metrics(spark, folder))
     return h.select("ordinal", "partition", "offset", "key", "timestamp", "n_rows", "accuracy", "micro_f1")
 
 
 def running_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    return monitoring.running_row_count(monitoring.metric_history(_decoded(spark, folder)))
+    return monitoring.running_row_count(monitoring.number_messages(_message_metrics(spark, folder)))
 
 
 def cumulative_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    return monitoring.cumulative_accuracy(monitoring.metric_history(_decoded(spark, folder)))
+    return monitoring.cumulative_accuracy(monitoring.number_messages(_message_metrics(spark, folder)))
 
 
 def confusion_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
