@@ -15,7 +15,7 @@ from canopy.operators import metrics
 from canopy.operators.scaler import Scaler, apply_scaler
 from canopy.operators.trees import TreeEnsemble, log_softmax_at, model_feature_usage as usage_of, softmax, to_matrix
 from canopy.plans.context import DEFAULT_MODEL, Folder
-from canopy.workspace import new_run_dir, ship_package
+from canopy.workspace import materialize, new_run_dir, ship_package
 from canopy.plans.sql_fragments import scaled_ctes, scaler_ctes, split_ctes, tree_scores_ctes
 
 
@@ -48,17 +48,28 @@ def holdout_pairs(f: Folder, model_id: str = DEFAULT_MODEL) -> DataFrame:
     return scored.select(ID, F.col(LABEL).alias("y_true"), "y_pred")
 
 
+def holdout_counts(f: Folder, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Hold-out (y_true, y_pred, n) counts, written once.
+
+    Reports combine the counts in several small joins; reading a written
+    table of at most (classes x classes) rows keeps the model from being
+    evaluated once per branch of the report's plan.
+    """
+    path = posixpath.join(new_run_dir(f.spark, "holdout-pairs"), "pairs")
+    return materialize(metrics.pair_counts(holdout_pairs(f, model_id)), path)
+
+
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.accuracy_summary(metrics.pair_counts(holdout_pairs(Folder(spark, folder))))
+    return metrics.accuracy_summary(holdout_counts(Folder(spark, folder)))
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.classification_report(metrics.pair_counts(holdout_pairs(Folder(spark, folder))))
+    return metrics.classification_report(holdout_counts(Folder(spark, folder)))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     f = Folder(spark, folder)
-    return metrics.confusion_matrix(metrics.pair_counts(holdout_pairs(f)), f.classes)
+    return metrics.confusion_matrix(holdout_counts(f), f.classes)
 
 
 def _model_ids(f: Folder) -> list[str]:
