@@ -13,6 +13,7 @@ from canopy.operators.split import stratified_shards
 from canopy.plans.context import SHARD_SALT, Folder
 from canopy.sources.topics import as_topic_rows, write_topic_files
 from canopy.workspace import new_run_dir
+from canopy.plans.sql_fragments import QUANT_LIST, feature_messages_ctes, raw_messages_ctes, scaler_ctes, split_ctes
 
 
 def batch_rows_into_messages(spark: SparkSession, folder: str, key: str = "producer_0", batch_size: int = 64) -> DataFrame:
@@ -111,3 +112,69 @@ def stream_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 def profile_stream_features(spark: SparkSession, folder: str) -> DataFrame:
     records = messages.explode_raw_messages(Folder(spark, folder).topic("raw_messages"))
     return profile.describe(records, [F.col("features")[i] for i in range(len(QUANTITATIVE))], QUANTITATIVE)
+
+
+# ---- SQL statements of what these jobs compute (DuckDB dialect) ----------------
+
+_RAW = f"WITH {raw_messages_ctes()}"
+
+RAW_RECORDS_SQL = _RAW + ' SELECT partition, "offset", key, pos, features, y_true FROM raw_rec'
+
+RAW_QUARANTINE_SQL = _RAW + ' SELECT partition, "offset", key, timestamp, reason FROM raw WHERE reason IS NOT NULL'
+
+SOURCE_SUMMARY_SQL = _RAW + """,
+sized AS (SELECT *, CASE WHEN reason IS NULL THEN CAST(json_array_length(s) AS INTEGER) END AS n FROM raw)
+SELECT key, COUNT(*) AS n_messages, COUNT(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       CAST(COALESCE(SUM(n), 0) AS BIGINT) AS n_records, MIN(n) AS min_records, MAX(n) AS max_records,
+       MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts
+FROM sized GROUP BY key"""
+
+SOURCE_RATE_SQL = _RAW + """,
+sized AS (SELECT *, CASE WHEN reason IS NULL THEN json_array_length(s) END AS n FROM raw)
+SELECT key, date_trunc('minute', timestamp) AS minute, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE reason IS NULL) AS valid, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS records
+FROM sized GROUP BY ALL"""
+
+_FEATURES = f"WITH {feature_messages_ctes()}"
+
+FEATURE_VALIDITY_SQL = _FEATURES + """
+SELECT partition, "offset", key, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN CAST(json_array_length(s, '$.normalized_features') AS INTEGER) END AS n
+FROM fm"""
+
+FEATURE_ROWS_SQL = _FEATURES + ' SELECT partition, "offset", key, pos, features, y_true FROM fm_rows'
+
+DUPLICATE_PAYLOADS_SQL = """
+WITH t AS (
+  SELECT topic, partition, "offset", key, timestamp, value FROM raw_messages
+  UNION ALL SELECT topic, partition, "offset", key, timestamp, value FROM feature_messages
+  UNION ALL SELECT topic, partition, "offset", key, timestamp, value FROM result_messages),
+m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM t WHERE value IS NOT NULL)
+SELECT topic, partition, decode(key) AS key, MIN("offset") AS first_offset, COUNT(*) AS n_offsets,
+       arg_min(timestamp, "offset") AS first_ts
+FROM m GROUP BY topic, partition, key, value HAVING COUNT(*) > 1"""
+
+LABEL_DRIFT_SQL = f"""WITH {split_ctes()}, {raw_messages_ctes()},
+tr AS (SELECT cover_type, COUNT(*) AS n FROM split WHERE NOT is_test GROUP BY cover_type),
+st AS (SELECT y_true AS cover_type, COUNT(*) AS n FROM raw_rec WHERE y_true IS NOT NULL GROUP BY y_true),
+j AS (
+  SELECT COALESCE(tr.cover_type, st.cover_type) AS cover_type, COALESCE(tr.n, 0) AS train_n,
+         COALESCE(tr.n / (SELECT SUM(n) FROM tr), 0) AS train_share,
+         COALESCE(st.n, 0) AS stream_n, COALESCE(st.n / (SELECT SUM(n) FROM st), 0) AS stream_share
+  FROM tr FULL JOIN st ON tr.cover_type = st.cover_type)
+SELECT *, stream_share - train_share AS share_diff FROM j"""
+
+FEATURE_DRIFT_SQL = f"""WITH {split_ctes()}, split_train AS (SELECT * FROM split WHERE NOT is_test), {scaler_ctes()},
+{raw_messages_ctes()},
+vals AS (SELECT UNNEST(range(0, 54)) AS pos, UNNEST(features) AS x FROM raw_rec),
+st AS (SELECT pos, COUNT(x) AS n, AVG(x) AS mean, STDDEV_POP(x) AS sd FROM vals WHERE x IS NOT NULL GROUP BY pos)
+SELECT s.pos, s.feature, s.mean AS train_mean, s.scale AS train_scale, COALESCE(st.n, 0) AS stream_n,
+       st.mean AS stream_mean, st.sd AS stream_std, (st.mean - s.mean) / s.scale AS mean_shift
+FROM stats s LEFT JOIN st ON st.pos = s.pos"""
+
+STREAM_PROFILE_SQL = f"""WITH {raw_messages_ctes()},
+long AS (SELECT UNNEST(range(0, 10)) AS i, UNNEST(features[1:10]) AS x FROM raw_rec),
+names AS (SELECT UNNEST(range(0, 10)) AS i, UNNEST([{QUANT_LIST}]) AS feature)
+SELECT n.feature, COUNT(l.x) AS count, AVG(l.x) AS mean, STDDEV_SAMP(l.x) AS std, MIN(l.x) AS min,
+       QUANTILE_CONT(l.x, 0.25) AS q25, QUANTILE_CONT(l.x, 0.5) AS q50, QUANTILE_CONT(l.x, 0.75) AS q75, MAX(l.x) AS max
+FROM names n LEFT JOIN long l ON l.i = n.i AND l.x IS NOT NULL GROUP BY n.feature"""

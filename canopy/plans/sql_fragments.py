@@ -126,3 +126,92 @@ def result_messages_ctes(source: str = "result_messages", name: str = "res") ->
 
 
 QUANT_LIST = ", ".join(f"'{f}'" for f in QUANTITATIVE)
+
+
+def _number(e: str) -> str:
+    """A JSON number as DOUBLE (NaN -> NULL); any other JSON value -> NULL."""
+    d = f"CAST({e} AS DOUBLE)"
+    return f"CASE WHEN json_type({e}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND NOT isnan({d}) THEN {d} END"
+
+
+def _is_integral(e: str) -> str:
+    """True when a JSON value is a number without fractional part that fits an INTEGER."""
+    d = f"CAST({e} AS DOUBLE)"
+    return (
+        f"(json_type({e}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND NOT isnan({d}) AND {d} = floor({d}) "
+        f"AND abs({d}) <= 2147483647)"
+    )
+
+
+def _integral(e: str) -> str:
+    """A JSON number without fractional part as INTEGER, else NULL."""
+    return f"CASE WHEN {_is_integral(e)} THEN CAST(CAST({e} AS DOUBLE) AS INTEGER) END"
+
+
+def raw_messages_ctes(source: str = "raw_messages", name: str = "raw") -> str:
+    """CTEs ``<name>`` (one row per message with reason) and ``<name>_rec`` (records of valid messages)."""
+    fields = ", ".join(_number(f"json_extract(rec, '$.\"{f}\"')") for f in FEATURES)
+    return f"""
+{name}_m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM {source}),
+{name}_t AS (
+  SELECT topic, partition, "offset", decode(key) AS key, timestamp, value IS NULL AS no_value,
+         CASE WHEN value IS NOT NULL THEN decode(value) END AS s
+  FROM {name}_m),
+{name} AS (
+  SELECT *,
+    CASE
+      WHEN no_value THEN 'null_value'
+      WHEN NOT json_valid(s) THEN 'not_json'
+      WHEN json_type(s) <> 'ARRAY' THEN 'not_array'
+      WHEN json_array_length(s) = 0 THEN 'empty'
+      WHEN len(list_filter(json_extract(s, '$[*]'), lambda e: json_type(e) <> 'OBJECT')) > 0 THEN 'bad_record'
+    END AS reason
+  FROM {name}_t),
+{name}_el AS (
+  SELECT partition, "offset", key, timestamp, CAST(UNNEST(range(0, CAST(json_array_length(s) AS BIGINT))) AS INTEGER) AS pos,
+         UNNEST(json_extract(s, '$[*]')) AS rec
+  FROM {name} WHERE reason IS NULL),
+{name}_rec AS (
+  SELECT partition, "offset", key, timestamp, pos, [{fields}] AS features,
+         {_integral("json_extract(rec, '$.cover_type')")} AS y_true
+  FROM {name}_el)
+"""
+
+
+def feature_messages_ctes(source: str = "feature_messages", name: str = "fm", n_features: int = 54) -> str:
+    """CTEs ``<name>`` (messages with reason) and ``<name>_rows`` (rows of valid messages)."""
+    not_num = "json_type(x) NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+    bad_rows = (
+        f"len(list_filter(json_extract(s, '$.normalized_features[*]'), lambda r: json_type(r) <> 'ARRAY' "
+        f"OR len(list_filter(json_extract(r, '$[*]'), lambda x: {not_num})) > 0)) > 0"
+    )
+    bad_labels = f"len(list_filter(json_extract(s, '$.y_true[*]'), lambda x: NOT {_is_integral('x')})) > 0"
+    row_values = f"list_transform(json_extract(r, '$[*]'), lambda x: {_number('x')})"
+    return f"""
+{name}_m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM {source}),
+{name}_t AS (
+  SELECT topic, partition, "offset", decode(key) AS key, timestamp, value IS NULL AS no_value,
+         CASE WHEN value IS NOT NULL THEN decode(value) END AS s
+  FROM {name}_m),
+{name} AS (
+  SELECT *,
+    CASE
+      WHEN no_value THEN 'null_value'
+      WHEN NOT json_valid(s) THEN 'not_json'
+      WHEN json_type(s) <> 'OBJECT' THEN 'not_object'
+      WHEN json_extract(s, '$.normalized_features') IS NULL OR json_extract(s, '$.y_true') IS NULL THEN 'missing_field'
+      WHEN json_type(s, '$.normalized_features') <> 'ARRAY' OR json_type(s, '$.y_true') <> 'ARRAY'
+           OR {bad_rows} OR {bad_labels} THEN 'bad_type'
+      WHEN json_array_length(s, '$.normalized_features') = 0 THEN 'empty'
+      WHEN json_array_length(s, '$.normalized_features') <> json_array_length(s, '$.y_true') THEN 'length_mismatch'
+      WHEN len(list_filter(json_extract(s, '$.normalized_features[*]'), lambda r: json_array_length(r) <> {n_features})) > 0
+           THEN 'ragged_row'
+    END AS reason
+  FROM {name}_t),
+{name}_el AS (
+  SELECT partition, "offset", key, CAST(UNNEST(range(0, CAST(json_array_length(s, '$.y_true') AS BIGINT))) AS INTEGER) AS pos,
+         UNNEST(json_extract(s, '$.normalized_features[*]')) AS r, UNNEST(json_extract(s, '$.y_true[*]')) AS y
+  FROM {name} WHERE reason IS NULL),
+{name}_rows AS (
+  SELECT partition, "offset", key, pos, {row_values} AS features, {_integral("y")} AS y_true FROM {name}_el)
+"""

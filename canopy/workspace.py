@@ -98,13 +98,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 
     Jobs that run Python in tasks (vectorised UDFs, ``mapInPandas``) refer to
-    functions of this package. When the package is not installed on the
-    executors, it is zipped on the driver and distributed with
-    ``addPyFile``, Spark's own mechanism for shipping Python code.
+    functions of this package. The package is zipped in memory, written to
+    the shared checkpoint folder and distributed with ``addPyFile``, Spark's
+    own mechanism for shipping Python code to executors.
     """
     import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -118,8 +117,12 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    local = os.path.join(tempfile.mkdtemp(prefix="canopy-pkg-"), "canopy.zip")
-    with open(local, "wb") as out:
-        out.write(buf.getvalue())
-    sc.addPyFile(local)
+    target = posixpath.join(new_run_dir(spark, "package"), "canopy.zip")
+    fs, path = _hadoop_fs(spark, target)
+    out = fs.create(path)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
