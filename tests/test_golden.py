@@ -186,3 +186,17 @@ def test_rolling_mean_with_small_blocks(spark):
     w = Window.partitionBy("g").orderBy("seq").rowsBetween(-4, 0)
     want = df.withColumn("rolling", F.avg("v").over(w))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_csv_export_with_index_column_and_na(spark, tmp_path):
+    from canopy.sources.tables import read_samples_csv
+
+    header = ",".join(["", "sample_id"] + FEATURES + ["cover_type"])
+    # Two rows made up for the test: a leftover index column, 'NA' and an empty field.
+    first = ",".join(["0", "7"] + ["1"] * len(FEATURES) + ["2"])
+    second = ",".join(["1", "8"] + ["NA"] + [""] + ["0"] * (len(FEATURES) - 2) + ["NA"])
+    path = tmp_path / "part.csv"
+    path.write_text("\n".join([header, first, second]) + "\n")
+    rows = {r["sample_id"]: r for r in read_samples_csv(spark, str(path)).collect()}
+    assert rows[7]["elevation"] == 1 and rows[7]["cover_type"] == 2
+    assert rows[8]["elevation"] is None and rows[8]["aspect"] is None and rows[8]["cover_type"] is None
