@@ -215,3 +215,31 @@ def feature_messages_ctes(source: str = "feature_messages", name: str = "fm", n_
 {name}_rows AS (
   SELECT partition, "offset", key, pos, {row_values} AS features, {_integral("y")} AS y_true FROM {name}_el)
 """
+
+
+def record_scores_ctes(records: str, scaled: bool, model: str = "'cover_gbt_a'") -> str:
+    """CTE ``rec_pred`` (partition, offset, pos, y_pred): a stored model applied to record vectors.
+
+    ``records`` has (partition, offset, pos, features); unless ``scaled`` its
+    features are standardised with the CTE ``stats`` first.
+    """
+    value = "(r.x - s.mean) / s.scale" if not scaled else "r.x"
+    join = "JOIN stats s ON s.pos = r.f" if not scaled else ""
+    return f"""
+rec_long AS (
+  SELECT partition, "offset", pos, UNNEST(range(0, len(features))) AS f, UNNEST(features) AS x FROM {records}),
+rec_scaled AS (SELECT r.partition, r."offset", r.pos, r.f, {value} AS xs FROM rec_long r {join}),
+rec_leaf AS (
+  SELECT s.partition, s."offset", s.pos, m.tree,
+         SUM(CASE WHEN s.xs > m.threshold THEN (1 << m.level) ELSE 0 END) AS leaf
+  FROM rec_scaled s JOIN model_splits m ON m.model_id = {model} AND m.feature_pos = s.f
+  GROUP BY s.partition, s."offset", s.pos, m.tree),
+rec_score AS (
+  SELECT l.partition, l."offset", l.pos, v.class_code, SUM(v.value) AS score
+  FROM rec_leaf l JOIN model_leaves v ON v.model_id = {model} AND v.tree = l.tree AND v.leaf = l.leaf
+  GROUP BY l.partition, l."offset", l.pos, v.class_code),
+rec_pred AS (
+  SELECT partition, "offset", pos, class_code AS y_pred FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY partition, "offset", pos ORDER BY score DESC, class_code) AS rk
+    FROM rec_score) WHERE rk = 1)
+"""
