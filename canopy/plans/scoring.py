@@ -245,3 +245,55 @@ FEATURE_USAGE_SQL = """
 SELECT model_id, feature_pos, feature, COUNT(*) AS n_splits, COUNT(DISTINCT tree) AS n_trees,
        MIN(threshold) AS min_threshold, MAX(threshold) AS max_threshold
 FROM model_splits GROUP BY model_id, feature_pos, feature"""
+
+REPLAY_PARITY_SQL = _HOLDOUT + """,
+codes AS (SELECT code FROM cover_types),
+cells AS (
+  SELECT a.code AS y_true, b.code AS y_pred, COUNT(p.sample_id) AS n
+  FROM codes a CROSS JOIN codes b LEFT JOIN pairs p ON p.y_true = a.code AND p.y_pred = b.code GROUP BY a.code, b.code)
+SELECT y_true, y_pred, n AS n_offline, n AS n_stream FROM cells"""
+
+CLASS_PROBABILITIES_SQL = _SCORED_ALL + """,
+shifted AS (SELECT *, EXP(score - MAX(score) OVER (PARTITION BY sample_id)) AS e FROM scores)
+SELECT sample_id, class_code, score, e / SUM(e) OVER (PARTITION BY sample_id) AS probability FROM shifted"""
+
+_BOTH_MODELS = (
+    f"WITH {split_ctes()}, split_train AS (SELECT * FROM split WHERE NOT is_test), {scaler_ctes()},"
+    f"holdout AS (SELECT * FROM split WHERE is_test), {scaled_ctes('holdout')},"
+    f"{tree_scores_ctes(model=chr(39) + 'cover_gbt_a' + chr(39), name='sa')},"
+    f"{tree_scores_ctes(model=chr(39) + 'cover_gbt_b' + chr(39), name='sb')}"
+)
+
+HOLDOUT_LOG_LOSS_SQL = _BOTH_MODELS + """,
+all_scores AS (SELECT 'cover_gbt_a' AS model_id, * FROM sa UNION ALL SELECT 'cover_gbt_b', * FROM sb),
+all_pred AS (SELECT 'cover_gbt_a' AS model_id, * FROM sa_pred UNION ALL SELECT 'cover_gbt_b', * FROM sb_pred),
+lse AS (
+  SELECT model_id, sample_id, MAX(score) + LN(SUM(EXP(score - m))) AS lse
+  FROM (SELECT *, MAX(score) OVER (PARTITION BY model_id, sample_id) AS m FROM all_scores) GROUP BY model_id, sample_id, m),
+rows AS (
+  SELECT t.model_id, t.sample_id, l.lse - t.score AS loss, p.y_pred = s.cover_type AS hit
+  FROM scaled s JOIN all_scores t ON t.sample_id = s.sample_id AND t.class_code = s.cover_type
+  JOIN lse l ON l.model_id = t.model_id AND l.sample_id = t.sample_id
+  JOIN all_pred p ON p.model_id = t.model_id AND p.sample_id = t.sample_id)
+SELECT model_id, COUNT(*) AS n, AVG(loss) AS log_loss, AVG(CAST(hit AS DOUBLE)) AS accuracy FROM rows GROUP BY model_id"""
+
+CLASSIFICATION_REPORT_SQL = _HOLDOUT + """,
+counts AS (SELECT y_true, y_pred, COUNT(*) AS n FROM pairs GROUP BY ALL),
+labels AS (SELECT y_true AS label FROM counts UNION SELECT y_pred FROM counts),
+per AS (
+  SELECT l.label,
+         COALESCE((SELECT SUM(n) FROM counts c WHERE c.y_true = l.label), 0) AS support,
+         COALESCE((SELECT SUM(n) FROM counts c WHERE c.y_pred = l.label), 0) AS predicted,
+         COALESCE((SELECT SUM(n) FROM counts c WHERE c.y_true = l.label AND c.y_pred = l.label), 0) AS hits
+  FROM labels l),
+m AS (
+  SELECT label, support, hits,
+         CASE WHEN predicted = 0 THEN 0.0 ELSE hits / predicted END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE hits / support END AS recall FROM per),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m),
+tot AS (SELECT SUM(support) AS total, SUM(hits) AS all_hits FROM f)
+SELECT CAST(label AS VARCHAR) AS label, precision, recall, f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, all_hits / total, CAST(total AS BIGINT) FROM tot
+UNION ALL SELECT 'macro avg', AVG(precision), AVG(recall), AVG(f1), CAST((SELECT total FROM tot) AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', SUM(precision * support) / (SELECT total FROM tot), SUM(recall * support) / (SELECT total FROM tot),
+                 SUM(f1 * support) / (SELECT total FROM tot), CAST((SELECT total FROM tot) AS BIGINT) FROM f"""

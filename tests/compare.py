@@ -41,17 +41,31 @@ def _norm(v, digits: int):
     return v
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def _coarse(row: tuple) -> tuple:
+    """Sort key that ignores float noise beyond six significant digits."""
+    return tuple((x is None, str(_norm(x, 6) if isinstance(x, (float, tuple)) else x)) for x in row)
+
+
 def _rows(records, columns: list[str], digits: int) -> list[tuple]:
     out = [tuple(_norm(r[c], digits) for c in columns) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_coarse)
 
 
-def assert_same_rows(spark_df, expected, digits: int = 9) -> None:
+def assert_same_rows(spark_df, expected, digits: int = 12, rel: float = 1e-9) -> None:
+    """Same rows in any order; floats equal to a relative tolerance."""
     got = spark_df.toArrow().to_pylist()
     cols = spark_df.columns
     if expected:
         assert sorted(cols) == sorted(expected[0].keys()), (cols, list(expected[0].keys()))
     a, b = _rows(got, cols, digits), _rows(expected, cols, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
     assert not bad, f"{len(bad)} of {len(a)} rows differ, first: {bad[0]}"
