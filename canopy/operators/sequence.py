@@ -108,3 +108,27 @@ def rolling_mean(
         .where(~F.col("_ctx"))
         .drop("_blk", "_ctx")
     )
+
+
+def group_range_bucket(
+    df: DataFrame, value: str, group: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> Column:
+    """Per-group equal-width range buckets of a numeric column.
+
+    Each group gets its own range and width, so groups on very different
+    scales are all cut into buckets of about ``rows_per_bucket`` rows. One
+    row per group (min, max, count) is collected; the number of groups is
+    bounded by the caller (features, sources).
+    """
+    rows = df.groupBy(group).agg(
+        F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("n")
+    ).collect()
+    bucket = F.lit(0).cast("long")
+    for r in rows:
+        if r["lo"] is None:
+            continue
+        buckets = max(1, math.ceil(r["n"] / max(1, rows_per_bucket)))
+        width = (float(r["hi"]) - float(r["lo"])) / buckets or 1.0
+        inside = F.least(F.floor((F.col(value) - F.lit(float(r["lo"]))) / F.lit(width)), F.lit(buckets - 1))
+        bucket = F.when(F.col(group) == F.lit(r[group]), inside.cast("long")).otherwise(bucket)
+    return bucket

@@ -200,3 +200,14 @@ def test_csv_export_with_index_column_and_na(spark, tmp_path):
     rows = {r["sample_id"]: r for r in read_samples_csv(spark, str(path)).collect()}
     assert rows[7]["elevation"] == 1 and rows[7]["cover_type"] == 2
     assert rows[8]["elevation"] is None and rows[8]["aspect"] is None and rows[8]["cover_type"] is None
+
+
+def test_value_counts_with_many_buckets(spark):
+    from canopy.operators.profile import value_counts
+
+    pairs = spark.range(0, 400).select((F.col("id") % 3).alias("i"), ((F.col("id") * 37) % 101 * (F.col("id") % 3 + 1)).cast("double").alias("x"))
+    got = value_counts(pairs, rows_per_bucket=7).select("i", "x", "_upto")
+    hist = pairs.groupBy("i", "x").count()
+    w = Window.partitionBy("i").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    want = hist.select("i", "x", F.sum("count").over(w).alias("_upto"))
+    assert sorted(got.collect()) == sorted(want.collect())
