@@ -42,18 +42,22 @@ def per_source_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_source_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Per source key with a valid message, the dense matrix over the dictionary grid."""
+    """Per source key with a valid message, the dense matrix over the dictionary grid.
+
+    A valid message has at least one row, so the keys with a valid message
+    are exactly the keys of the pair counts, and the topic is decoded once.
+    """
     f = Folder(spark, folder)
-    decoded = messages.decode_result_messages(f.topic("result_messages"))
-    rows = messages.explode_result_rows(decoded)
+    rows = messages.explode_result_messages(f.topic("result_messages"))
     counts = rows.groupBy("key", "y_true", "y_pred").agg(F.count(F.lit(1)).alias("n"))
-    keys = decoded.where("valid").select("key").distinct()
-    per_key = keys.select("key", F.inline(metrics.grid_literal(f.classes)))
-    on = per_key["key"].eqNullSafe(counts["key"]) & (per_key["y_true"] == counts["y_true"]) & (
-        per_key["y_pred"] == counts["y_pred"]
-    )
-    return per_key.join(counts, on, "left").select(
-        per_key["key"], per_key["y_true"], per_key["y_pred"], F.coalesce(counts["n"], F.lit(0)).cast("long").alias("n")
+    grid = counts.select(F.col("key").alias("g_key")).distinct().select(
+        "g_key", F.inline(metrics.grid_literal(f.classes))
+    ).select("g_key", F.col("y_true").alias("g_true"), F.col("y_pred").alias("g_pred"))
+    cells = counts.select(F.col("key").alias("c_key"), F.col("y_true").alias("c_true"), F.col("y_pred").alias("c_pred"), "n")
+    on = F.col("g_key").eqNullSafe(F.col("c_key")) & (F.col("g_true") == F.col("c_true")) & (F.col("g_pred") == F.col("c_pred"))
+    return grid.join(cells, on, "left").select(
+        F.col("g_key").alias("key"), F.col("g_true").alias("y_true"), F.col("g_pred").alias("y_pred"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
 
 
