@@ -45,7 +45,7 @@ def load_labelled_table(samples: DataFrame, classes: DataFrame, quarantine_path:
         (
             tagged.where(F.col("label_issue").isNotNull())
             .select(F.col(ID), F.col(LABEL), F.col("label_issue").alias("reason"))
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .parquet(quarantine_path)
         )
     return tagged.where(F.col("label_issue").isNull()).select(

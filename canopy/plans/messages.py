@@ -38,7 +38,7 @@ def replay_messages(holdout: DataFrame) -> DataFrame:
     return out
 
 
-def publish_replay(replayed: DataFrame, topic_dir: str, topic: str = "raw_data", mode: str = "overwrite") -> None:
+def publish_replay(replayed: DataFrame, topic_dir: str, topic: str = "raw_data", mode: str = "append") -> None:
     """Write replay messages to a topic folder in Kafka's layout.
 
     Each source key has its own partition and offsets follow the message

@@ -100,7 +100,7 @@ def upsert_metric_history(spark: SparkSession, folder: str) -> DataFrame:
     The part is every message at or before the middle of the topic's time
     range; the table must come out the same as after the first merge.
     """
-    metrics_rows = messages.message_metrics(_decoded(spark, folder)).select(
+    metrics_rows = _message_metrics(spark, folder).select(
         "topic", "partition", "offset", "key", "timestamp", "n_rows", "accuracy"
     )
     table = HistoryTable(spark, posixpath.join(new_run_dir(spark, "history"), "metric_history"))

@@ -174,16 +174,16 @@ def save_model(spark: SparkSession, path: str, model: TreeEnsemble, scaler: Scal
     features, parameters). All are Parquet, readable without this library.
     """
     splits, leaves = model.to_frames(spark)
-    splits.coalesce(1).write.mode("overwrite").parquet(posixpath.join(path, "splits"))
-    leaves.coalesce(1).write.mode("overwrite").parquet(posixpath.join(path, "leaves"))
-    scaler.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(posixpath.join(path, "scaler"))
+    splits.coalesce(1).write.mode("errorifexists").parquet(posixpath.join(path, "splits"))
+    leaves.coalesce(1).write.mode("errorifexists").parquet(posixpath.join(path, "leaves"))
+    scaler.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(posixpath.join(path, "scaler"))
     meta = {
         "model_id": model.model_id,
         "classes": list(model.classes),
         "features": list(scaler.features),
         "params": params or {},
     }
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").parquet(
         posixpath.join(path, "meta")
     )
 

@@ -42,16 +42,17 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     lost afterwards, tasks re-read the written files instead of recomputing
     the whole plan.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 # ---- versioned folders ------------------------------------------------------
-# A table that is replaced as a whole (a backfill, a merged history) is kept
-# as numbered versions ``v=<n>`` below one folder. A new version becomes
-# visible only once its write job has committed (Spark writes ``_SUCCESS``
-# last), so readers always see one complete version and a failed write
-# leaves the previous version in place.
+# A table that is replaced as a whole (a backfill, a merged history, a stream
+# snapshot) is kept as numbered versions ``v=<n>-<unique>`` below one folder.
+# A new version becomes visible only once its write job has committed (Spark
+# writes ``_SUCCESS`` last), so readers always see one complete version, a
+# failed write leaves the previous version in place, and nothing already
+# written is ever deleted or overwritten.
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -70,23 +71,35 @@ def committed_versions(spark: SparkSession, base: str) -> list[int]:
         if status.isDirectory() and name.startswith("v="):
             marker = status.getPath().suffix("/_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
+                out.append((int(name[2:].split("-")[0]), name))
+    return [n for _, n in sorted(out)]
 
 
-def write_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as the next version below ``base``; returns its path."""
-    versions = committed_versions(df.sparkSession, base)
-    path = posixpath.join(base, f"v={(versions[-1] + 1) if versions else 0}")
-    df.write.mode("overwrite").parquet(path)
+def version_number(name: str) -> int:
+    return int(name[2:].split("-")[0])
+
+
+def write_version(df: DataFrame, base: str, number: int | None = None) -> str:
+    """Write ``df`` as a new version folder below ``base``; returns its path.
+
+    The folder is ``v=<number>-<unique>``, so a retried write never touches
+    an earlier attempt; by default the number is one above the latest
+    committed version.
+    """
+    if number is None:
+        versions = committed_versions(df.sparkSession, base)
+        number = version_number(versions[-1]) + 1 if versions else 0
+    path = posixpath.join(base, f"v={number}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
+    """The committed version with the highest number (attempts of one number are equal)."""
     versions = committed_versions(spark, base)
     if not versions:
         return None
-    return spark.read.parquet(posixpath.join(base, f"v={versions[-1]}"))
+    return spark.read.parquet(posixpath.join(base, versions[-1]))
 
 
 # ---- code on executors -------------------------------------------------------
