@@ -197,3 +197,8 @@ FROM res_msg GROUP BY ALL"""
 
 MERGED_HISTORY_SQL = _RES + """
 SELECT topic, partition, "offset", key, timestamp, n_rows, correct / n_rows AS accuracy FROM res_msg"""
+
+NAMED_CLASS_COUNTS_SQL = _RES + """
+SELECT r.y_true, t.name, COUNT(*) AS n FROM res_rows r LEFT JOIN cover_types t ON t.code = r.y_true GROUP BY r.y_true, t.name"""
+
+SKIPPED_MESSAGES_SQL = _RES + " SELECT reason, COUNT(*) AS n FROM res WHERE NOT valid GROUP BY reason"

@@ -21,6 +21,15 @@ def load_labelled_table(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.load_labelled_table(f.samples, f.classes, quarantine)
 
 
+def label_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples kept out of training because their label is null or not a dictionary class."""
+    f = Folder(spark, folder)
+    tagged = prepare.label_check(f.samples, f.classes)
+    return tagged.where(F.col("label_issue").isNotNull()).select(
+        "sample_id", F.col("cover_type").cast("int"), F.col("label_issue").alias("reason")
+    )
+
+
 def assemble_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.assemble_feature_vectors(Folder(spark, folder).samples)
 
@@ -61,6 +70,11 @@ SELECT sample_id, [{FEATURE_DOUBLES}] AS features, cover_type
 FROM cover_samples WHERE cover_type IN (SELECT code FROM cover_types)
 """
 
+LABEL_QUARANTINE_SQL = """
+SELECT sample_id, cover_type, CASE WHEN cover_type IS NULL THEN 'null_label' ELSE 'unknown_label' END AS reason
+FROM cover_samples WHERE cover_type IS NULL OR cover_type NOT IN (SELECT code FROM cover_types)
+"""
+
 FEATURE_VECTORS_SQL = f"SELECT sample_id, [{FEATURE_DOUBLES}] AS features, cover_type FROM cover_samples"
 
 ONE_HOT_VIOLATIONS_SQL = (
