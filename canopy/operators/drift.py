@@ -47,3 +47,32 @@ def feature_drift(stats: DataFrame, vectors: DataFrame, vector: str = "features"
         )
         .orderBy("pos")
     )
+
+
+def hourly_label_drift(train_labels: DataFrame, stream_records: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Class shares of stream records per window of producer time against the training shares.
+
+    ``stream_records`` has ``timestamp`` and ``y_true``; one row per window and
+    class occurring in it. The training shares are one row per class and are
+    joined with a broadcast; the window totals come from a window over the
+    (windows x classes) count table.
+    """
+    train = train_labels.where(F.col("cover_type").isNotNull()).groupBy("cover_type").agg(F.count(F.lit(1)).alias("_n"))
+    train_shares = train.select(
+        F.col("cover_type").cast("int").alias("cover_type"),
+        (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("train_share"),
+    )
+    counts = (
+        stream_records.where(F.col("y_true").isNotNull())
+        .groupBy(F.window("timestamp", width).alias("w"), F.col("y_true").cast("int").alias("cover_type"))
+        .agg(F.count(F.lit(1)).alias("stream_n"))
+    )
+    shares = counts.withColumn("stream_share", F.col("stream_n") / F.sum("stream_n").over(Window.partitionBy("w")))
+    return shares.join(F.broadcast(train_shares), "cover_type", "left").select(
+        F.col("w.start").alias("window_start"),
+        "cover_type",
+        "stream_n",
+        "stream_share",
+        F.coalesce("train_share", F.lit(0.0)).alias("train_share"),
+        (F.col("stream_share") - F.coalesce("train_share", F.lit(0.0))).alias("share_diff"),
+    )

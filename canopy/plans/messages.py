@@ -104,6 +104,14 @@ def label_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.label_drift(f.train.select(LABEL), stream)
 
 
+def hourly_label_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of producer time, class shares of raw-stream records against the training side."""
+    f = Folder(spark, folder)
+    decoded = messages.decode_raw_messages(f.topic("raw_messages"))
+    records = messages.explode_raw_records(decoded).select("timestamp", "y_true")
+    return drift.hourly_label_drift(f.train.select(LABEL), records)
+
+
 def stream_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     f = Folder(spark, folder)
     return drift.feature_drift(f.scaler_stats, messages.explode_raw_messages(f.topic("raw_messages")))
@@ -178,3 +186,12 @@ names AS (SELECT UNNEST(range(0, 10)) AS i, UNNEST([{QUANT_LIST}]) AS feature)
 SELECT n.feature, COUNT(l.x) AS count, AVG(l.x) AS mean, STDDEV_SAMP(l.x) AS std, MIN(l.x) AS min,
        QUANTILE_CONT(l.x, 0.25) AS q25, QUANTILE_CONT(l.x, 0.5) AS q50, QUANTILE_CONT(l.x, 0.75) AS q75, MAX(l.x) AS max
 FROM names n LEFT JOIN long l ON l.i = n.i AND l.x IS NOT NULL GROUP BY n.feature"""
+
+HOURLY_LABEL_DRIFT_SQL = f"""WITH {split_ctes()}, {raw_messages_ctes()},
+tr AS (SELECT cover_type, COUNT(*) / SUM(COUNT(*)) OVER () AS train_share FROM split WHERE NOT is_test GROUP BY cover_type),
+st AS (SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS window_start, y_true AS cover_type, COUNT(*) AS stream_n
+       FROM raw_rec WHERE y_true IS NOT NULL GROUP BY ALL),
+sh AS (SELECT *, stream_n / SUM(stream_n) OVER (PARTITION BY window_start) AS stream_share FROM st)
+SELECT sh.window_start, sh.cover_type, sh.stream_n, sh.stream_share, COALESCE(tr.train_share, 0) AS train_share,
+       sh.stream_share - COALESCE(tr.train_share, 0) AS share_diff
+FROM sh LEFT JOIN tr USING (cover_type)"""
