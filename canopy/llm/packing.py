@@ -83,18 +83,19 @@ def pack_round(capacity: int, spare: int, first_id: int):
     """A task of one round: its sequences become items, and are packed together."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        if not rows.num_rows:
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
             return
+        rows = pa.Table.from_batches(filled)
         rows = rows.sort_by([(c, "ascending") for c in ("sequence_id", "offset", "doc_id", "piece", "start")])
         length, before = rows["length"].to_numpy(), rows["sequence_id"].to_numpy()
         starts = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
         item = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(before)]))
         bins, offsets = best_fit(np.add.reduceat(length, starts), capacity)
-        filled = np.bincount(bins[item], weights=length)
+        used = np.bincount(bins[item], weights=length)
         ids = bins[item] + first_id + (TaskContext.get().partitionId() << 32)
         columns = {"sequence_id": ids, "offset": rows["offset"].to_numpy() + offsets[item]}
-        columns["open"] = filled[bins[item]] < capacity - spare
+        columns["open"] = used[bins[item]] < capacity - spare
         for name, values in columns.items():
             rows = rows.drop_columns(name) if name in rows.column_names else rows
             rows = rows.append_column(name, pa.array(values))

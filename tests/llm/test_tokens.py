@@ -71,7 +71,8 @@ def test_rounds_fill_sequences(spark):
     assert len(rows) == 20_000 and rows.doc_id.is_unique
     filled = rows.groupby("sequence_id").length.sum()
     assert filled.max() <= 1000 and len(filled) <= 1.01 * rows.length.sum() / 1000
-    assert (rows.sort_values("offset").groupby("sequence_id").length.cumsum() == rows.offset + rows.length).all()
+    rows = rows.sort_values("offset")
+    assert (rows.groupby("sequence_id").length.cumsum() == rows.offset + rows.length).all()
 
 
 def test_pieces_that_fit_nowhere_end_the_rounds(spark):
