@@ -29,10 +29,10 @@ from canopy.workspace import materialize, new_run_dir, ship_package
 
 #: At a similarity of 0.8, documents share none of the 32 bands once in 20 million pairs.
 BANDS, ROWS = 32, 4
-#: Two bits of each minimum: four minima in a byte, 32 in a long.
-BITS = 2
-#: The estimate's standard deviation is about 0.04; pairs more than five of them below are dropped.
-MARGIN = 0.2
+#: Signatures hold two bits of each of 1024 minima, 32 in a long; the first of them also make the bands.
+MINIMA, BITS = 1024, 2
+#: The estimate's standard deviation is 0.015; pairs more than four and a half of them below are dropped.
+MARGIN = 0.07
 #: Words that are hashed at a time.
 BLOCK = 100_000
 
@@ -45,8 +45,8 @@ def scrambled(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_VALUES = scrambled(np.arange(1, 257, dtype="u8"))
-FACTORS = (scrambled(np.arange(1000, 1000 + BANDS * ROWS, dtype="u8")) >> np.uint64(32)).astype("u4") | np.uint32(1)
-SHIFTS = (scrambled(np.arange(5000, 5000 + BANDS * ROWS, dtype="u8")) >> np.uint64(32)).astype("u4")
+FACTORS = (scrambled(np.arange(10_000, 10_000 + MINIMA, dtype="u8")) >> np.uint64(32)).astype("u4") | np.uint32(1)
+SHIFTS = (scrambled(np.arange(50_000, 50_000 + MINIMA, dtype="u8")) >> np.uint64(32)).astype("u4")
 
 
 @lru_cache(maxsize=1)
@@ -82,8 +82,8 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     """The least value of the set under each permutation."""
     values = (shingles >> np.uint64(32)).astype("u4")
     least = np.full(len(FACTORS), 0xFFFFFFFF, "u4")
-    for i in range(0, len(values), 2048):
-        np.minimum(least, (np.multiply.outer(FACTORS, values[i : i + 2048]) + SHIFTS[:, None]).min(axis=1), out=least)
+    for i in range(0, len(values), 256):
+        np.minimum(least, (np.multiply.outer(FACTORS, values[i : i + 256]) + SHIFTS[:, None]).min(axis=1), out=least)
     return least
 
 
@@ -94,7 +94,7 @@ def sketch(shingles: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     places = np.arange(0, 64, BITS, dtype="u8")
     packed = np.bitwise_or.reduce(low.reshape(-1, 64 // BITS) << places, axis=1)
     bands = np.zeros(BANDS, "u8") + np.arange(BANDS, dtype="u8")
-    for column in least.reshape(BANDS, ROWS).T:
+    for column in least[: BANDS * ROWS].reshape(BANDS, ROWS).T:
         bands = scrambled(bands * np.uint64(31) + column)
     key = np.array([shingles.sum(), np.bitwise_xor.reduce(scrambled(shingles))], "u8").tobytes()
     return key, packed.view("i8"), bands.view("i8")
@@ -120,13 +120,12 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 def estimate(one: Column, other: Column) -> Column:
     """Similarity from two signatures, corrected for bits that agree by chance."""
-    n, chance = BANDS * ROWS, 0.5**BITS
-    differ = F.lit(0)
-    for k in range(n * BITS // 64):
+    chance, differ = 0.5**BITS, F.lit(0)
+    for k in range(MINIMA * BITS // 64):
         bits = one[k].bitwiseXOR(other[k])
         either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555))
         differ = differ + F.bit_count(either)
-    return (1 - differ / n - chance) / (1 - chance)
+    return (1 - differ / MINIMA - chance) / (1 - chance)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -170,22 +169,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands")
     )
     sets = keep(sets, "sets")
-    buckets = sets.select("id", "signature", F.explode("bands").alias("band"))
+    buckets = sets.select("id", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = keep(buckets.join(leaders, "band"), "members")
 
-    signatures = sets.select(F.col("id").alias("b"), F.col("signature").alias("other"))
+    own = sets.select(F.col("id").alias("a"), "signature")
+    other = sets.select(F.col("id").alias("b"), F.col("signature").alias("other"))
     similar = estimate(F.col("signature"), F.col("other")) >= percent / 100 - MARGIN
-    first = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b"), "signature").distinct()
-    first = keep(first.join(signatures, "b").where(similar).select("a", "b").distinct(), "first-pairs")
+    first = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    first = keep(first.join(own, "a").join(other, "b").where(similar).select("a", "b"), "first-pairs")
     texts = keep(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
     links = keep(confirmed(first, texts, width, percent), "first-links")
 
     joined = components(links).withColumnRenamed("node", "id")
-    placed = members.join(joined, "id", "left").select("band", "id", "signature", F.coalesce("component", "id").alias("component"))
+    placed = members.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     shares = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = shares.groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
-    placed = keep(placed.join(largest.where("parts > 1").drop("parts"), "band"), "undecided")
+    placed = placed.join(largest.where("parts > 1").drop("parts"), "band").join(sets.select("id", "signature"), "id")
+    placed = keep(placed, "undecided")
     outside = placed.where("component <> largest").select("band", F.col("id").alias("a"), "signature", F.col("component").alias("own"))
     others = placed.select("band", F.col("id").alias("b"), F.col("signature").alias("other"), "component")
     rest = outside.join(others, "band").where((F.col("own") != F.col("component")) & similar)
