@@ -34,7 +34,7 @@ WINDOW, ANCHOR = 100, 32
 BLOCK = 1 << 22
 LOW = np.uint64((1 << 24) - 1)
 #: Runs of one anchor are compared by so many neighbouring windows at a time.
-STRIP = 16
+STRIP = 8
 
 
 def window_runs(raw: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -124,7 +124,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     keep = lambda df, name: materialize(df, posixpath.join(folder, name))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    found = runs(docs)
+    found = keep(runs(docs), "runs")
     often = found.groupBy("anchor").agg(F.count("*").alias("n_runs")).where("n_runs > 1").select("anchor")
     found = keep(found.join(often, "anchor"), "repeated-anchors")
     first = F.min(F.struct("doc_id", "start", "n", "to_anchor")).alias("first")
