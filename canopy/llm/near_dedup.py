@@ -185,11 +185,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     placed = members.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     shares = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = shares.groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
-    placed = placed.join(largest.where("parts > 1").drop("parts"), "band").join(sets.select("id", "signature"), "id")
+    placed = placed.join(largest.where("parts > 1").drop("parts"), "band").join(sets.select("id", "signature", "bands"), "id")
     placed = keep(placed, "undecided")
-    outside = placed.where("component <> largest").select("band", F.col("id").alias("a"), "signature", F.col("component").alias("own"))
-    others = placed.select("band", F.col("id").alias("b"), F.col("signature").alias("other"), "component")
-    rest = outside.join(others, "band").where((F.col("own") != F.col("component")) & similar)
+    outside = placed.where("component <> largest").select("band", F.col("id").alias("a"), "signature", "bands", F.col("component").alias("own"))
+    others = placed.select("band", F.col("id").alias("b"), F.col("signature").alias("other"), F.col("bands").alias("other_bands"), "component")
+    # a pair that shares several bands is taken from the least of them
+    once = F.array_min(F.array_intersect("bands", "other_bands")) == F.col("band")
+    rest = outside.join(others, "band").where((F.col("own") != F.col("component")) & similar & once)
     rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     links = links.unionByName(keep(confirmed(rest, texts, width, percent), "other-links"))
 
