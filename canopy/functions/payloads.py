@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from canopy.functions.features import FEATURES, LABEL
 
-JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_SPACE = " \t\r\n"
 
 # A raw record: the 54 features and the label, all read as numbers.
 RAW_RECORD = T.StructType([T.StructField(f, T.DoubleType(), True) for f in FEATURES + [LABEL]])
@@ -44,7 +45,7 @@ def parse(s: Column, schema: T.DataType) -> Column:
 
 
 def first_char(s: Column) -> Column:
-    return F.substring(F.ltrim(s), 1, 1)
+    return F.substring(F.ltrim(s, F.lit(JSON_SPACE)), 1, 1)
 
 
 def json_kind(s: Column) -> Column:

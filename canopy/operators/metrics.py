@@ -7,7 +7,7 @@ rows. Reports, matrices and rankings are then computed on that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,18 +33,9 @@ def class_grid(classes: DataFrame) -> DataFrame:
     )
 
 
-def grid_literal(classes: DataFrame, limit: int = 10_000):
-    """The dictionary grid as a literal ``array<struct<y_true, y_pred>>``.
-
-    The dictionary is collected after a size check, so the grid can be
-    attached to each row of another table without a join.
-    """
-    codes = sorted({int(r["code"]) for r in classes.select("code").limit(limit + 1).collect()})
-    if len(codes) > limit:
-        raise ValueError(f"class dictionary has more than {limit} codes")
-    return F.array(
-        *[F.struct(F.lit(a).alias("y_true"), F.lit(b).alias("y_pred")) for a in codes for b in codes]
-    )
+def code_list(classes: DataFrame) -> Column:
+    """The dictionary's codes as a literal array, to give each row of another table all classes without a join."""
+    return F.array(*[F.lit(row.code) for row in classes.select(F.col("code").cast("int")).distinct().orderBy("code").collect()])
 
 
 def in_domain(counts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -81,7 +72,7 @@ def accuracy_summary(counts: DataFrame) -> DataFrame:
     return counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"),
         F.coalesce(F.sum(F.when(F.col("y_true") == F.col("y_pred"), F.col("n"))), F.lit(0)).cast("long").alias("correct"),
-    ).withColumn("accuracy", F.col("correct") / F.col("n"))
+    ).withColumn("accuracy", F.try_divide("correct", "n"))
 
 
 def _safe_div(a, b):

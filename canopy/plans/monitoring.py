@@ -50,9 +50,9 @@ def per_source_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     f = Folder(spark, folder)
     rows = messages.explode_result_messages(f.topic("result_messages"))
     counts = rows.groupBy("key", "y_true", "y_pred").agg(F.count(F.lit(1)).alias("n"))
-    grid = counts.select(F.col("key").alias("g_key")).distinct().select(
-        "g_key", F.inline(metrics.grid_literal(f.classes))
-    ).select("g_key", F.col("y_true").alias("g_true"), F.col("y_pred").alias("g_pred"))
+    codes = metrics.code_list(f.classes)
+    keys = counts.select(F.col("key").alias("g_key")).distinct()
+    grid = keys.withColumn("g_true", F.explode(codes)).withColumn("g_pred", F.explode(codes))
     cells = counts.select(F.col("key").alias("c_key"), F.col("y_true").alias("c_true"), F.col("y_pred").alias("c_pred"), "n")
     on = F.col("g_key").eqNullSafe(F.col("c_key")) & (F.col("g_true") == F.col("c_true")) & (F.col("g_pred") == F.col("c_pred"))
     return grid.join(cells, on, "left").select(

@@ -49,8 +49,15 @@ def read_leaves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed(raw: Column, dtype: T.DataType) -> Column:
-    """Cast CSV text to ``dtype``; 'NA', blanks and unparsable text give null."""
+    """Cast CSV text to ``dtype``; 'NA', blanks and unparsable text give null.
+
+    Writers that keep gaps in integer columns write ``13.0``, which is 13.
+    """
     text = F.trim(raw)
+    if isinstance(dtype, T.IntegralType):
+        number = text.try_cast("double")
+        value = F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
+        return F.when(text != "NA", value)
     return F.when(text.isNull() | (text == "") | (text == "NA"), F.lit(None).cast(dtype)).otherwise(
         text.try_cast(dtype)
     )

@@ -61,6 +61,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return fs.exists(p)
+
+
 def committed_versions(spark: SparkSession, base: str) -> list[int]:
     fs, p = _hadoop_fs(spark, base)
     if not fs.exists(p):
