@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from canopy.workspace import materialize, new_run_dir
 
-#: Lines on more than this share of a site's pages are boilerplate.
-MAX_SHARE = 0.3
+#: Lines on more than this share of the different pages of a site are boilerplate.
+MAX_SHARE = 0.1
 #: A line on fewer pages is never boilerplate, as on sites of a page or two every line is on a large share.
 MIN_PAGES = 10
 
