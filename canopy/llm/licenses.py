@@ -11,7 +11,6 @@ filter), and its first common word must leave enough words to come in both
 
 from __future__ import annotations
 
-import math
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
