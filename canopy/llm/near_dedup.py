@@ -82,8 +82,10 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     """The least value of the set under each permutation."""
     values = (shingles >> np.uint64(32)).astype("u4")
     least = np.full(len(FACTORS), 0xFFFFFFFF, "u4")
-    for i in range(0, len(values), 256):
-        np.minimum(least, (np.multiply.outer(FACTORS, values[i : i + 256]) + SHIFTS[:, None]).min(axis=1), out=least)
+    for i in range(0, len(values), 64):
+        permuted = np.multiply.outer(values[i : i + 64], FACTORS)
+        permuted += SHIFTS
+        np.minimum(least, permuted.min(axis=0), out=least)
     return least
 
 
