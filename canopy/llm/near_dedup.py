@@ -6,10 +6,11 @@
 2. Documents that share a band are candidates. In each band's bucket, all are
    compared with the first one. Signatures estimate the similarity; what is not
    clearly below the threshold is confirmed on the full sets.
-3. Where a bucket still holds several components, the documents outside its
-   largest component are compared with all others. So a large group of near
-   copies costs one comparison for each member, and no pair that shares a band
-   is left undecided.
+3. Where a bucket still holds several components, each document outside its
+   largest component tries the most similar of some members drawn from that one.
+4. Those still outside are compared with all others of the bucket. So a large
+   group of near copies costs a few comparisons for each member, and no pair that
+   shares a band is left undecided.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ BANDS, ROWS = 32, 4
 MINIMA, BITS = 1024, 2
 #: The estimate's standard deviation is 0.015; pairs more than four and a half of them below are dropped.
 MARGIN = 0.07
+#: Members drawn from the largest component of each bucket.
+DRAWN = 4
 #: Words that are hashed at a time.
 BLOCK = 100_000
 
@@ -122,14 +125,22 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 def estimate(one: Column, other: Column) -> Column:
     """Similarity from two signatures, corrected for bits that agree by chance."""
-    chance, differ = 0.5**BITS, F.lit(0)
-    for k in range(MINIMA * BITS // 64):
-        bits = one[k].bitwiseXOR(other[k])
-        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        differ = differ + F.bit_count(either)
+    chance = 0.5**BITS
+
+    def differing(x: Column, y: Column) -> Column:
+        either = x.bitwiseXOR(y).bitwiseOR(F.shiftrightunsigned(x.bitwiseXOR(y), 1))
+        return F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555)))
+
+    # a loop over the signatures: written out, the compiled method is too large for the JVM to optimise
+    differ = F.aggregate(F.zip_with(one, other, differing), F.lit(0), lambda total, n: total + n)
     return (1 - differ / MINIMA - chance) / (1 - chance)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` over all shuffle partitions, for rows of few bytes that each make much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share at least ``percent`` per cent of their union."""
 
@@ -147,7 +158,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
     kind = pairs.schema["a"].dataType.simpleString()
     one, other = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
+    return spread(pairs, "a", "b").join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,18 +194,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     texts = keep(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
     links = keep(confirmed(first, texts, width, percent), "first-links")
 
-    joined = components(links).withColumnRenamed("node", "id")
-    placed = members.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    shares = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = shares.groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
-    placed = placed.join(largest.where("parts > 1").drop("parts"), "band").join(sets.select("id", "signature", "bands"), "id")
-    placed = keep(placed, "undecided")
-    outside = placed.where("component <> largest").select("band", F.col("id").alias("a"), "signature", "bands", F.col("component").alias("own"))
+    def undecided(name: str) -> DataFrame:
+        """Members of buckets with several components: their own component, and the bucket's largest."""
+        joined = components(links).withColumnRenamed("node", "id")
+        placed = members.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+        shares = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+        largest = shares.groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+        return keep(placed.join(largest.where("parts > 1").drop("parts"), "band"), name)
+
+    placed = undecided("after-leaders")
+    drawn = F.array_distinct(F.array(*[F.min_by("id", F.xxhash64("band", "id", F.lit(k))) for k in range(DRAWN)]))
+    drawn = placed.where("component = largest").groupBy("band").agg(drawn.alias("drawn"))
+    second = placed.where("component <> largest").join(drawn, "band").select(F.col("id").alias("a"), F.explode("drawn").alias("b")).distinct()
+    second = second.join(own, "a").join(other, "b").where(similar)
+    second = second.groupBy("a").agg(F.max_by("b", estimate(F.col("signature"), F.col("other"))).alias("b"))
+    second = keep(second.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "second-pairs")
+    links = links.unionByName(keep(confirmed(second, texts, width, percent), "second-links"))
+
+    placed = keep(undecided("after-draws").join(sets.select("id", "signature", "bands"), "id"), "undecided")
+    outside = spread(placed.where("component <> largest"), "band", "id").select("band", F.col("id").alias("a"), "signature", "bands", F.col("component").alias("own"))
     others = placed.select("band", F.col("id").alias("b"), F.col("signature").alias("other"), F.col("bands").alias("other_bands"), "component")
     # a pair that shares several bands is taken from the least of them
     once = F.array_min(F.array_intersect("bands", "other_bands")) == F.col("band")
     rest = outside.join(others, "band").where((F.col("own") != F.col("component")) & similar & once)
-    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(first.unionByName(second), ["a", "b"], "left_anti")
     links = links.unionByName(keep(confirmed(rest, texts, width, percent), "other-links"))
 
     joined = components(links).withColumnRenamed("node", "id")
