@@ -138,7 +138,8 @@ def estimate(one: Column, other: Column) -> Column:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` over all shuffle partitions, for rows of few bytes that each make much work."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    # a hash of the keys, since Spark drops a repartition by keys that rows are partitioned by already
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
