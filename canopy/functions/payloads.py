@@ -16,6 +16,9 @@ from canopy.functions.features import FEATURES, LABEL
 
 JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 JSON_SPACE = " \t\r\n"
+END_MARK = T.StructType([T.StructField("end", T.BooleanType())])
+# The number parser also takes these words when they are quoted.
+QUOTED_NUMBER_WORD = r'"[+-]?(?:NaN|INF|Infinity)"'
 
 # A raw record: the 54 features and the label, all read as numbers.
 RAW_RECORD = T.StructType([T.StructField(f, T.DoubleType(), True) for f in FEATURES + [LABEL]])
@@ -44,6 +47,18 @@ def parse(s: Column, schema: T.DataType) -> Column:
     return F.from_json(s, schema, JSON_OPTIONS)
 
 
+def is_whole_json(s: Column) -> Column:
+    """True when the text is one JSON value in valid UTF-8 with nothing after it.
+
+    ``from_json`` ignores what follows a complete value. So the text is read
+    once as a member of an object and once as an element of an array, each
+    with a mark behind it: no trailing text lets both readings reach the mark.
+    """
+    member, element = F.concat(F.lit('{"v":'), s, F.lit(',"end":true}')), F.concat(F.lit('{"v":['), s, F.lit('],"end":true}'))
+    reached = [F.coalesce(parse(wrapped, END_MARK)["end"], F.lit(False)) for wrapped in (member, element)]
+    return F.is_valid_utf8(s) & reached[0] & reached[1]
+
+
 def first_char(s: Column) -> Column:
     return F.substring(F.ltrim(s, F.lit(JSON_SPACE)), 1, 1)
 
@@ -103,6 +118,7 @@ def raw_reason(value: Column, typed: Column) -> Column:
     kind = json_kind(s)
     return (
         F.when(value.isNull(), F.lit("null_value"))
+        .when(~is_whole_json(s), F.lit("not_json"))
         .when(happy, F.lit(None).cast("string"))
         .when(kind.isNull(), F.lit("not_json"))
         .when(kind != "array", F.lit("not_array"))
@@ -130,7 +146,7 @@ def raw_records(typed: Column) -> Column:
 # ---- processed_data payloads ---------------------------------------------
 
 def parse_features(value: Column) -> Column:
-    return parse(text(value), FEATURE_PAYLOAD)
+    return parse(F.regexp_replace(text(value), QUOTED_NUMBER_WORD, '"text"'), FEATURE_PAYLOAD)
 
 
 def feature_reason(value: Column, typed: Column, n_features: int = len(FEATURES), allow_null: bool = False) -> Column:
@@ -152,6 +168,7 @@ def feature_reason(value: Column, typed: Column, n_features: int = len(FEATURES)
     happy = (first_char(s) == "{") & rows_ok & labels_ok
     return (
         F.when(value.isNull(), F.lit("null_value"))
+        .when(~is_whole_json(s), F.lit("not_json"))
         .when(~happy & kind.isNull(), F.lit("not_json"))
         .when(~happy & (kind != "object"), F.lit("not_object"))
         .when(
@@ -201,6 +218,7 @@ def result_reason(value: Column, typed: Column, allow_null: bool = False) -> Col
     )
     return (
         F.when(value.isNull(), F.lit("null_value"))
+        .when(~is_whole_json(s), F.lit("not_json"))
         .when(~happy & kind.isNull(), F.lit("not_json"))
         .when(~happy & (kind != "object"), F.lit("not_object"))
         .when(~happy & ~(F.map_contains_key(keys, "y_true") & F.map_contains_key(keys, "y_pred")), F.lit("missing_field"))
@@ -224,12 +242,18 @@ def hits(y_true: Column, y_pred: Column) -> Column:
     )
 
 
+def labelled(y_true: Column) -> Column:
+    """Number of positions with a known true label."""
+    return F.size(F.filter(y_true, lambda x: x.isNotNull()))
+
+
 def micro_f1(y_true: Column, y_pred: Column) -> Column:
     """Micro-averaged F1 of one message: 2TP / (2TP + FP + FN) over its labels.
 
     With one label per position every mismatch is one false positive (for the
-    predicted label) and one false negative (for the true label).
+    predicted label) and one false negative (for the true label). Positions
+    without a true label do not count.
     """
     tp = hits(y_true, y_pred)
-    wrong = F.size(y_true) - tp
-    return (2 * tp) / (2 * tp + 2 * wrong)
+    wrong = labelled(y_true) - tp
+    return F.try_divide(2 * tp, 2 * tp + 2 * wrong)

@@ -161,11 +161,16 @@ def explode_result_messages(topic: DataFrame) -> DataFrame:
 
 
 def message_metrics(decoded: DataFrame) -> DataFrame:
-    """Per valid message: n_rows, correct, accuracy and micro-F1."""
+    """Per valid message: n_rows, correct, accuracy and micro-F1.
+
+    Positions without a true label count neither as rows nor as misses; a
+    message without any label has no accuracy.
+    """
+    n_rows = P.labelled(F.col("y_true"))
     return decoded.where("valid").select(
         "topic", "partition", "offset", "key", "timestamp",
-        F.col("n").alias("n_rows"), F.col("correct"),
-        (F.col("correct") / F.col("n")).alias("accuracy"),
+        n_rows.alias("n_rows"), F.col("correct"),
+        F.try_divide("correct", n_rows).alias("accuracy"),
         P.micro_f1(F.col("y_true"), F.col("y_pred")).alias("micro_f1"),
     )
 

@@ -7,8 +7,7 @@ per class; a row's class scores are the sums over trees, its prediction the
 class with the highest score (ties to the lowest code), and its probabilities
 the softmax of the scores.
 
-A model is a few thousand numbers, so it is collected once (after a size
-check) and shipped with a vectorised pandas UDF. Scoring is then a narrow
+A model does not grow with the data, so it is collected once and shipped with a vectorised pandas UDF. Scoring is then a narrow
 projection with no join and no shuffle, identical for tables and streams.
 """
 
@@ -24,9 +23,6 @@ import pandas as pd
 
 from canopy.workspace import ship_package
 
-# Largest model (leaf values) that may be compiled into a query plan.
-MAX_MODEL_VALUES = 2_000_000
-
 SPLITS_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.StringType(), False),
@@ -66,13 +62,8 @@ class TreeEnsemble:
 
     @staticmethod
     def from_tables(splits: DataFrame, leaves: DataFrame, model_id: str) -> "TreeEnsemble":
-        """Collect one model from split and leaf tables after checking its size."""
+        """Collect one model from split and leaf tables."""
         leaves_m = leaves.where(F.col("model_id") == model_id)
-        n_values = leaves_m.count()
-        if n_values == 0:
-            raise ValueError(f"model {model_id!r} has no leaves")
-        if n_values > MAX_MODEL_VALUES:
-            raise ValueError(f"model {model_id!r} has {n_values} leaf values; limit is {MAX_MODEL_VALUES}")
         split_rows = (
             splits.where(F.col("model_id") == model_id)
             .select("tree", "level", "feature_pos", "feature", "threshold")
@@ -80,6 +71,8 @@ class TreeEnsemble:
             .to_pylist()
         )
         leaf_rows = leaves_m.select("tree", "leaf", "class_code", "value").toArrow().to_pylist()
+        if not leaf_rows:
+            raise ValueError(f"model {model_id!r} has no leaves")
         return TreeEnsemble.from_rows(model_id, split_rows, leaf_rows)
 
     @staticmethod

@@ -25,6 +25,55 @@ def test_single_quotes_are_not_json(spark):
     assert [r.y_true for r in parsed.collect()] == [[1.0], None]
 
 
+def test_only_whole_json_is_valid(spark):
+    """Payloads are made up, some of them broken on purpose."""
+    good = b'{"y_pred": [1, 2], "y_true": [1, 3]}'
+    cases = {
+        good: None,
+        b"\n\t " + good + b" \r\n": None,
+        good + b"xyz": "not_json",
+        good + b"}": "not_json",
+        good + b"]": "not_json",
+        good + b", 1": "not_json",
+        good + b', "a": 1': "not_json",
+        good + b'], "a": [1': "not_json",
+        good + b', "end": true}': "not_json",
+        b'{"name": "\xff", ' + good[1:]: "not_json",
+        good.replace(b'"', b"'"): "not_json",
+        b"": "not_json",
+        b"[]": "not_object",
+        b"NaN": "not_object",
+        b'{"y_pred": [1, "2"], "y_true": [1, 3]}': "not_int_array",
+    }
+    assert reasons(spark, cases, payloads.parse_results, payloads.result_reason) == list(cases.values())
+
+
+def test_feature_payloads_take_nan_as_a_number_only(spark):
+    row = ", ".join(["0.5"] * 53)
+    cases = {
+        f'{{"normalized_features": [[NaN, {row}]], "y_true": [1]}}'.encode(): None,
+        f'{{"normalized_features": [["NaN", {row}]], "y_true": [1]}}'.encode(): "bad_type",
+        f'{{"normalized_features": [[NaN, {row}]], "y_true": [1]}}]'.encode(): "not_json",
+    }
+    assert reasons(spark, cases, payloads.parse_features, payloads.feature_reason) == list(cases.values())
+
+
+def test_raw_payloads_are_whole_arrays(spark):
+    cases = {b'\n[{"slope": NaN}]': None, b'[{"slope": 1}]]': "not_json", b'[{"slope": 1}] [': "not_json", b"[{'slope': 1}]": "not_json", b"[1]": "bad_record"}
+    assert reasons(spark, cases, payloads.parse_raw, payloads.raw_reason) == list(cases.values())
+
+
+def reasons(spark, cases, parse, reason):
+    values = spark.createDataFrame([(i, bytearray(value)) for i, value in enumerate(cases)], "i int, value binary")
+    checked = values.select("i", reason(F.col("value"), parse(F.col("value"))).alias("reason"))
+    return [row.reason for row in checked.orderBy("i").collect()]
+
+
+def test_unlabelled_positions_do_not_count_as_misses(spark):
+    row = spark.range(1).select(F.array(F.lit(1), F.lit(None), F.lit(2)).alias("t"), F.array(*map(F.lit, (1, 1, 3))).alias("p"))
+    assert tuple(row.select(payloads.labelled(F.col("t")), payloads.micro_f1(F.col("t"), F.col("p"))).first()) == (2, 0.5)
+
+
 def test_white_space_before_json(spark):
     assert spark.range(1).select(payloads.first_char(F.lit("\n\t [1]"))).first()[0] == "["
 
