@@ -8,7 +8,9 @@ the per-source summaries shuffle, and those aggregate on the map side first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions import payloads as P
@@ -203,6 +205,43 @@ def duplicate_payloads(*topics: DataFrame) -> DataFrame:
     )
 
 
+#: Offsets of a partition that one task looks at together.
+OFFSETS_PER_BUCKET = 1_000_000
+
+
+def with_arrival_lag(arrivals: DataFrame, offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
+    """Add ``lag``: seconds by which a message's time lies before the latest one at smaller offsets.
+
+    ``arrivals`` has one row per message. A busy partition is cut into ranges
+    of offsets; the latest time before each range comes from one row per range.
+    """
+    stream = ["topic", "partition"]
+    timed = arrivals.withColumns({"_us": F.unix_micros("timestamp"), "_range": F.floor(F.col("offset") / offsets_per_bucket)})
+    earlier = Window.partitionBy(*stream).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = timed.groupBy(*stream, "_range").agg(F.max("_us").alias("_max")).withColumn("_before", F.max("_max").over(earlier))
+    inside = Window.partitionBy(*stream, "_range").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    joined = timed.join(ranges.drop("_max"), [*stream, "_range"], "left")
+    behind = F.greatest(F.col("_before"), F.max("_us").over(inside)) - F.col("_us")
+    return joined.withColumn("lag", F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)) / 1e6).drop("_us", "_range", "_before")
+
+
+def arrival_lag_by_source(*topics: DataFrame) -> DataFrame:
+    """Per topic and source: messages, late ones, and exact percentiles of their lag."""
+    columns = [*MESSAGE_ID, P.text(F.col("key")).alias("key"), "timestamp"]
+    arrivals = reduce(DataFrame.unionByName, [t.select(*columns) for t in topics]).dropDuplicates(MESSAGE_ID)
+    source = ["topic", "key"]
+    counts = with_arrival_lag(arrivals).groupBy(*source, "lag").agg(F.count(F.lit(1)).alias("n"))
+    # A second holds at most a million different lags, so no source is sorted in one task.
+    upto = number_rows(counts, [F.col("lag")], F.floor("lag"), partition_by=source, running=["n"])
+    totals = counts.groupBy(F.col("topic").alias("_topic"), F.col("key").alias("_key")).agg(F.sum("n").alias("messages"))
+    upto = upto.join(totals, F.col("topic").eqNullSafe(F.col("_topic")) & F.col("key").eqNullSafe(F.col("_key")))
+    lag_of = lambda percent: F.min(F.when(100 * F.col("running_n") >= percent * F.col("messages"), F.col("lag")))
+    return upto.groupBy(*source, "messages").agg(
+        F.coalesce(F.sum(F.when(F.col("lag") > 0, F.col("n"))), F.lit(0)).alias("late"),
+        lag_of(50).alias("p50_lag"), lag_of(99).alias("p99_lag"), F.max("lag").alias("max_lag"),
+    )
+
+
 # ---- producing messages ----------------------------------------------------
 
 def record_struct(cols: list[str] = FEATURES + [LABEL]) -> Column:

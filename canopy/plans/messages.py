@@ -65,6 +65,12 @@ def source_message_summary(spark: SparkSession, folder: str) -> DataFrame:
     return messages.source_message_summary(Folder(spark, folder).topic("raw_messages"))
 
 
+def arrival_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """How late the messages of each source arrive, to size event-time watermarks."""
+    f = Folder(spark, folder)
+    return messages.arrival_lag_by_source(*map(f.topic, ("raw_messages", "feature_messages", "result_messages")))
+
+
 def source_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return messages.source_rate_per_minute(Folder(spark, folder).topic("raw_messages"))
 
@@ -195,3 +201,18 @@ sh AS (SELECT *, stream_n / SUM(stream_n) OVER (PARTITION BY window_start) AS st
 SELECT sh.window_start, sh.cover_type, sh.stream_n, sh.stream_share, COALESCE(tr.train_share, 0) AS train_share,
        sh.stream_share - COALESCE(tr.train_share, 0) AS share_diff
 FROM sh LEFT JOIN tr USING (cover_type)"""
+
+ARRIVAL_LAG_SQL = """
+WITH t AS (
+  SELECT topic, partition, "offset", key, timestamp FROM raw_messages
+  UNION ALL SELECT topic, partition, "offset", key, timestamp FROM feature_messages
+  UNION ALL SELECT topic, partition, "offset", key, timestamp FROM result_messages),
+m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM t),
+seen AS (
+  SELECT *, MAX(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM m),
+lags AS (SELECT topic, decode(key) AS key, GREATEST(COALESCE(epoch_us(latest) - epoch_us(timestamp), 0), 0) / 1e6 AS lag FROM seen),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY topic, key ORDER BY lag) AS r, COUNT(*) OVER (PARTITION BY topic, key) AS n FROM lags)
+SELECT topic, key, COUNT(*) AS messages, COUNT(*) FILTER (WHERE lag > 0) AS late, MIN(lag) FILTER (WHERE 100 * r >= 50 * n) AS p50_lag,
+       MIN(lag) FILTER (WHERE 100 * r >= 99 * n) AS p99_lag, MAX(lag) AS max_lag
+FROM ranked GROUP BY topic, key"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from canopy.operators.scaler import Scaler, apply_scaler
 from canopy.operators.trees import TreeEnsemble, log_softmax_at, model_feature_usage as usage_of, softmax, to_matrix
 from canopy.plans.context import DEFAULT_MODEL, Folder
 from canopy.workspace import materialize, new_run_dir, ship_package
-from canopy.plans.sql_fragments import scaled_ctes, scaler_ctes, split_ctes, tree_scores_ctes
+from canopy.plans.sql_fragments import FEATURE_LIST, scaled_ctes, scaler_ctes, split_ctes, tree_scores_ctes
 
 
 def predict_cover_type(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -100,6 +101,39 @@ def holdout_log_loss(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def accuracy_on_unseen_samples(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Hold-out accuracy apart for samples whose feature values also occur in training.
+
+    Re-entered samples can land on both sides of the split and flatter the model.
+    """
+    f = Folder(spark, folder)
+    trained = f.scaled(f.train).select("features").distinct().withColumn("in_train", F.lit(True))
+    scored = f.model(model_id).predict_vectors(f.scaled(f.holdout)).join(trained, "features", "left")
+    counts = scored.groupBy(F.coalesce("in_train", F.lit(False)).alias("seen")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == F.col("y_pred")).alias("correct")
+    )
+    both = spark.range(2).select((F.col("id") == 1).alias("seen")).join(counts, "seen", "left").fillna(0, ["n", "correct"])
+    return both.withColumn("accuracy", F.try_divide("correct", "n"))
+
+
+def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted confidence against actual accuracy of every stored model, in tenths of confidence."""
+    f = Folder(spark, folder)
+    scaled, parts = f.scaled(f.holdout), []
+    for model_id in _model_ids(f):
+        model = f.model(model_id)
+        scored = model.score_vectors(scaled.where(F.col(LABEL).isin(list(model.classes))), out_scores="scores")
+        parts.append(scored.select(
+            F.lit(model_id).alias("model_id"),
+            F.array_max(softmax(F.col("scores"))).alias("confidence"),
+            (model.class_of_best(F.col("scores")) == F.col(LABEL)).cast("int").alias("hit"),
+        ))
+    tenth = F.least(F.floor(10 * F.col("confidence")), F.lit(9)).cast("int")
+    return reduce(DataFrame.unionByName, parts).groupBy("model_id", tenth.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("confidence").alias("mean_confidence"), F.avg("hit").alias("accuracy")
+    )
+
+
 def _curve_partials(model: TreeEnsemble):
     """Per-partition sums of log loss and hits for every prefix of the ensemble.
 
@@ -264,6 +298,26 @@ _BOTH_MODELS = (
     f"{tree_scores_ctes(model=chr(39) + 'cover_gbt_b' + chr(39), name='sb')}"
 )
 
+UNSEEN_ACCURACY_SQL = _HOLDOUT + f""",
+valued AS (SELECT sample_id, is_test, CAST([{FEATURE_LIST}] AS VARCHAR) AS vals FROM split),
+marked AS (
+  SELECT p.y_true = p.y_pred AS hit, v.vals IN (SELECT vals FROM valued WHERE NOT is_test) AS seen
+  FROM pairs p JOIN valued v USING (sample_id) WHERE v.is_test)
+SELECT s.seen, COUNT(m.hit) AS n, COUNT(*) FILTER (WHERE m.hit) AS correct,
+       CASE WHEN COUNT(m.hit) > 0 THEN COUNT(*) FILTER (WHERE m.hit) / COUNT(m.hit) END AS accuracy
+FROM (VALUES (TRUE), (FALSE)) s(seen) LEFT JOIN marked m USING (seen) GROUP BY s.seen"""
+
+CALIBRATION_SQL = _BOTH_MODELS + """,
+all_scores AS (SELECT 'cover_gbt_a' AS model_id, * FROM sa UNION ALL SELECT 'cover_gbt_b', * FROM sb),
+all_pred AS (SELECT 'cover_gbt_a' AS model_id, * FROM sa_pred UNION ALL SELECT 'cover_gbt_b', * FROM sb_pred),
+best AS (
+  SELECT model_id, sample_id, 1 / SUM(EXP(score - top)) AS confidence
+  FROM (SELECT *, MAX(score) OVER (PARTITION BY model_id, sample_id) AS top FROM all_scores) GROUP BY model_id, sample_id)
+SELECT b.model_id, CAST(LEAST(FLOOR(10 * confidence), 9) AS INTEGER) AS bin, COUNT(*) AS n, AVG(confidence) AS mean_confidence,
+       AVG(CAST(p.y_pred = s.cover_type AS DOUBLE)) AS accuracy
+FROM best b JOIN scaled s USING (sample_id) JOIN all_pred p ON p.model_id = b.model_id AND p.sample_id = b.sample_id
+GROUP BY ALL"""
+
 HOLDOUT_LOG_LOSS_SQL = _BOTH_MODELS + """,
 all_scores AS (SELECT 'cover_gbt_a' AS model_id, * FROM sa UNION ALL SELECT 'cover_gbt_b', * FROM sb),
 all_pred AS (SELECT 'cover_gbt_a' AS model_id, * FROM sa_pred UNION ALL SELECT 'cover_gbt_b', * FROM sb_pred),
