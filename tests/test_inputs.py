@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from canopy.functions import payloads
-from canopy.operators import metrics
+from canopy.operators import messages, metrics
 from canopy.sources.tables import SAMPLES_SCHEMA, read_samples_csv
 
 
@@ -81,3 +81,12 @@ def test_white_space_before_json(spark):
 def test_accuracy_without_rows(spark):
     counts = spark.createDataFrame([], "y_true int, y_pred int, n long")
     assert metrics.accuracy_summary(counts).first().accuracy is None
+
+
+def test_arrival_lag_across_ranges_of_offsets(spark):
+    sent = [(0, "10:00"), (1, "10:05"), (2, "10:03"), (3, "10:04")]
+    rows = spark.createDataFrame([("t", 0, offset, f"2026-05-04 {time}:00") for offset, time in sent], "topic string, partition int, offset long, at string")
+    rows = rows.select("topic", "partition", "offset", F.to_timestamp("at").alias("timestamp"))
+    for width in (1, 2, 100):
+        found = messages.with_arrival_lag(rows, offsets_per_bucket=width).orderBy("offset").collect()
+        assert [row.lag for row in found] == [0, 0, 120, 60]
