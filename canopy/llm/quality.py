@@ -5,14 +5,21 @@ so on). A rule rejects documents above a cut-off. For each language and rate,
 the tightest cut-off is taken for which labelled good documents prove, by the
 exact binomial distribution, that at most a stated share of good documents is
 rejected. All tests together err with at most a stated probability.
+
+Cut-offs are tested from the loosest to the tightest, up to the first that is
+not proven, so trying many of them needs no more labels than trying one.
+Languages with too few labelled good documents to prove any cut-off share those
+proven on a pool: all such languages and, while these are too few together, the
+next larger ones. For them, the stated share holds for the pool, not for each.
 """
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.columns import words
@@ -109,28 +116,51 @@ def log_binomial_tail(n: Column, most: Column, p: float) -> Column:
     return F.when(most == 0, none).otherwise(F.aggregate(F.sequence(F.lit(1).cast("long"), most), start, add, lambda a: a["sum"]))
 
 
+def fitting_groups(histogram: DataFrame, enough: float) -> DataFrame:
+    """(member, pool, own, judged): whose labels cut-offs are fitted to, and whether they judge that stratum.
+
+    A stratum with ``enough`` good documents is a group of its own. The pool has
+    all others, and the smallest of the rest until it has enough.
+    """
+    sizes = histogram.where(F.col("rate") == next(iter(RATES))).groupBy(F.col("stratum").alias("member")).agg(F.sum("count").alias("n_good"))
+    before = Window.orderBy("n_good", "member").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("n_smaller", F.coalesce(F.sum("n_good").over(before), F.lit(0)))
+    alone = F.col("n_good") >= enough
+    own = F.when(alone, F.struct(F.lit(False).alias("pool"), F.col("member").alias("own"), F.lit(True).alias("judged")))
+    pool = F.when(~alone | (F.col("n_smaller") < enough), F.struct(F.lit(True).alias("pool"), F.when(F.lit(False), F.col("member")).alias("own"), (~alone).alias("judged")))
+    return sizes.select("member", F.inline(F.array_compact(F.array(own, pool))))
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
     """One row per stratum with a cut-off step for each rate; null where no cut-off is proven safe.
 
     ``labels`` has (doc_id, quality); a document is good if any of its labels is 1.
+    Strata without a good document have no row.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     steps = F.explode(F.map_from_arrays(F.array(*map(F.lit, RATES)), F.array(*map(step, RATES)))).alias("rate", "step")
     histogram = measured.where("not base_failed").join(good, "doc_id").select("stratum", steps).groupBy("stratum", "rate", "step").count()
     histogram = materialize(histogram, posixpath.join(new_run_dir(measured.sparkSession, "quality"), "histogram"))
-    n_tests = max(1, histogram.select("stratum").distinct().count()) * len(RATES) * STEPS
     allowed = false_rejections / len(RATES)
+    # The pool is only used in place of a stratum, so there are never more sequences of tests than this.
+    n_sequences = max(1, histogram.select("stratum").distinct().count()) * len(RATES)
+    most = math.log(error / n_sequences)
+    groups = fitting_groups(histogram, most / math.log1p(-allowed))
     tests = (
-        histogram.withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))))
-        .groupBy("stratum", "rate", "cutoff")
-        .agg(F.sum("count").alias("n"), F.sum(F.when(F.col("step") > F.col("cutoff"), F.col("count")).otherwise(0)).alias("rejected"))
-    )
-    proven = F.when(
-        F.col("rejected") < allowed * F.col("n"),
-        log_binomial_tail(F.col("n"), F.col("rejected"), allowed) <= F.ln(F.lit(error / n_tests)),
+        histogram.join(groups, F.col("stratum").eqNullSafe(F.col("member")))
+        .withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))))
+        .groupBy("pool", "own", "rate", "cutoff")
+        .agg(
+            F.sum("count").alias("n"),
+            F.sum(F.when(F.col("step") > F.col("cutoff"), F.col("count")).otherwise(0)).alias("rejected"),
+            F.collect_set(F.when(F.col("judged"), F.struct("stratum"))).alias("strata"),
+        )
     )
+    # A looser cut-off never rejects more, so all those looser than a proven one are proven too.
+    proven = F.when(F.col("rejected") < allowed * F.col("n"), log_binomial_tail(F.col("n"), F.col("rejected"), allowed) <= most)
     tightest = [F.min(F.when((F.col("rate") == rate) & proven, F.col("cutoff"))).alias(f"{rate}_cutoff") for rate in RATES]
-    return materialize(tests.groupBy("stratum").agg(*tightest), posixpath.join(new_run_dir(measured.sparkSession, "quality"), "cutoffs"))
+    cutoffs = tests.select("*", F.explode("strata").alias("member")).groupBy("member.stratum").agg(*tightest)
+    return materialize(cutoffs, posixpath.join(new_run_dir(measured.sparkSession, "quality"), "cutoffs"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -147,8 +177,10 @@ def quality_verdicts(
 ) -> DataFrame:
     """Counts, ``base_failed`` and ``kept`` for every row.
 
-    Null and empty texts have no words and fail. Documents of a stratum without
-    enough labels, a null stratum included, are judged by the base rule alone.
+    Null and empty texts have no words and fail. Strata short of labels, a null
+    stratum included, are judged by cut-offs fitted to a pool of strata. The base
+    rule alone judges strata without a good label, and those short of labels if
+    all labels together are too few.
     Repeated rows are judged each; further columns are ignored.
     """
     folder = new_run_dir(docs.sparkSession, "quality")

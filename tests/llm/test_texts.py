@@ -52,6 +52,24 @@ def test_cutoffs_keep_good_documents(spark):
     assert {(s, g): k for s, g, k in judged.collect()} == {("many", True): 1.0, ("many", False): 0.0, ("few", False): 1.0}
 
 
+def test_cutoffs_with_few_labels(spark):
+    """Half of each stratum is good; a bad document has a symbol for each word more than a good one."""
+
+    def kept(strata):
+        rows = [(name, extra, i) for name, (n, extra) in strata.items() for i in range(n)]
+        docs = spark.createDataFrame(rows, "stratum string, extra long, i long").selectExpr(
+            "concat_ws('-', stratum, extra, i) as doc_id", "stratum", "i % 2 = 0 as good", "100L as n_words", "500L as word_chars", "0L as n_capitals",
+            "100 * (extra + i % 2) as n_symbols", "0L as n_dup_lines", "0L as n_repeat_words", "10L as n_lines", "false as base_failed",
+        )
+        judged = quality.judge(docs, quality.fit_cutoffs(docs, docs.selectExpr("doc_id", "int(good) as quality")))
+        return {(s, g): k for s, g, k in judged.groupBy("stratum", "good").agg(F.avg(F.col("kept").cast("int"))).collect()}
+
+    enough_alone_or_together = {"own": (5000, 1), "a": (2000, 0), "b": (2000, 0), None: (2000, 0)}
+    assert kept(enough_alone_or_together) == {(s, g): float(g) for s in enough_alone_or_together for g in (True, False)}
+    one_short = {"own": (5000, 0), "larger": (6000, 1), "a": (200, 0)}
+    assert kept(one_short) == {(s, g): float(g) for s in one_short for g in (True, False)}
+
+
 def test_good_documents_keep_their_columns(spark):
     docs = corpus(spark)
     labels = spark.createDataFrame([], "doc_id long, quality int")
