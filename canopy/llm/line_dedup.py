@@ -16,8 +16,8 @@ from canopy.workspace import materialize, new_run_dir
 
 #: Lines on more than this share of the different pages of a site are boilerplate.
 MAX_SHARE = 0.1
-#: A line on fewer pages is never boilerplate, as on sites of a page or two every line is on a large share.
-MIN_PAGES = 10
+#: A line on fewer pages is not repeated: two pages with the same lines may be versions of one text, which would lose them in both.
+MIN_PAGES = 3
 
 
 def line_key(line: Column) -> Column:

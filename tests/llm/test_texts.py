@@ -88,6 +88,14 @@ def test_boilerplate_lines_go(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0), "host", "text").columns == docs.columns
 
 
+def test_small_sites_lose_boilerplate(spark):
+    """A footer on all five pages of a site goes; a line that two pages share stays."""
+    texts = [f"{prose(i, 20)}\n{'shared' if i < 2 else i}\nfooter" for i in range(5)]
+    docs = spark.createDataFrame([(i, t, "a.org") for i, t in enumerate(texts)], "id long, text string, host string")
+    got = {r.id: r.text for r in line_dedup.drop_boilerplate(docs, "host", "text").collect()}
+    assert got == {i: t.removesuffix("\nfooter") for i, t in enumerate(texts)}
+
+
 def test_visible_lines(spark):
     html = "<title>t</title><script>var t='</p>';</script><p>one <b>two</b> &amp;lt;</p><!-- x --><ul><li>three</li></ul>"
     assert spark.range(1).select(line_dedup.visible_lines(F.lit(html))).first()[0] == "one two &lt;\nthree"
