@@ -17,9 +17,21 @@ EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Proposed at every word, as what looks like an account can hide the start of a true one.
+IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)")
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9])")
 
+#: Characters of an account number by country, without spaces.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 #: Kinds in the order of reports, with the score of a span without context.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.4}
 #: These kinds need no context.
@@ -76,15 +88,27 @@ def is_phone(found: str) -> bool:
 
 def is_iban(found: str) -> bool:
     account = found.replace(" ", "")
-    return 15 <= len(account) <= 34 and mod_97(account)
+    return 15 <= len(account) <= 34 and len(account) == IBAN_LENGTHS.get(account[:2], len(account)) and mod_97(account)
+
+
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Each proposal is cut to the account length of its country, as words and numbers after an account look like more of it."""
+    last = 0
+    for match in IBAN.finditer(text):
+        start, end = match.span(1)
+        places = [i for i in range(start, end) if text[i] != " "]
+        end = places[: IBAN_LENGTHS.get(text[start : start + 2])][-1] + 1
+        if start >= last and not text[end : end + 1].isalnum() and is_iban(text[start:end]):
+            last = end
+            yield start, last
 
 
-CHECKS = {"ip": (IP, is_ip), "card": (CARD, is_card), "phone": (PHONE, is_phone), "iban": (IBAN, is_iban), "local_phone": (LOCAL_PHONE, is_phone)}
+CHECKS = {"ip": (IP, is_ip), "card": (CARD, is_card), "phone": (PHONE, is_phone), "local_phone": (LOCAL_PHONE, is_phone)}
 
 
 def find_spans(text: str) -> list[dict]:
     """All confirmed spans by start, then kind."""
-    found = [("email", start, end) for start, end in emails(text)]
+    found = [(kind, start, end) for kind, find in (("email", emails), ("iban", ibans)) for start, end in find(text)]
     for kind, (pattern, check) in CHECKS.items():
         found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if check(m[0])]
     spans = []

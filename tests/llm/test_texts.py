@@ -133,6 +133,14 @@ def test_personal_data(spark):
     assert added == ["DE89 3704 0044 0532 0130 00", "0301 234 5678"]
 
 
+def test_accounts_end_at_the_length_of_their_country():
+    """The accounts are examples made up for the test, with right check digits."""
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    for text in (" BIC ".join(accounts) + " BIC", " ".join(accounts), "REF AB12 3456 " + " 2024 ".join(accounts), ", ".join(accounts)):
+        assert [text[s["start"] : s["end"]] for s in personal_data.find_spans(text) if s["kind"] == "iban"] == accounts
+    assert not [s for s in personal_data.find_spans("BE68 5390 0754 7034X, BE68 5390 0754 7035 BIC") if s["kind"] == "iban"]
+
+
 def test_masking(spark):
     docs = corpus(spark, ["", None, "é a@b.cd, 10.0.0.1!", "none", "x 1.2.3.4"])
     got = personal_data.mask_personal_data(docs)
