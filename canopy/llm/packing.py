@@ -27,7 +27,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECES}, sequence_id long, offset long"
 #: Pieces that one task packs; it holds a few dozen bytes for each.
 TASK_PIECES = 1_000_000
-#: So many partitions become one in the next round.
+#: So many partitions become one in the next round; the first round has at least as many.
 FAN_IN = 8
 
 
@@ -112,7 +112,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, task_pieces: int = TASK_PIECES
     left = pieces.withColumns({"sequence_id": F.xxhash64("doc_id", "piece", "start", F.monotonically_increasing_id()), "offset": F.lit(0).cast("long")})
     left = materialize(left, posixpath.join(folder, "pieces"))
     n_left = left.count()
-    n_tasks, done, k = max(1, math.ceil(n_left / task_pieces)), [], 0
+    n_tasks, done, k = max(FAN_IN, math.ceil(n_left / task_pieces)), [], 0
     while True:
         task = pack_round(capacity, spare=capacity // 64, first_id=k << 56)
         dealt = left.select(*PLACED_NAMES).repartition(n_tasks, "sequence_id")

@@ -75,6 +75,16 @@ def test_rounds_fill_sequences(spark):
     assert (rows.groupby("sequence_id").length.cumsum() == rows.offset + rows.length).all()
 
 
+def test_small_tables_are_packed_by_several_tasks(spark):
+    """The number of a sequence holds the round and the task that packed it."""
+    pieces = spark.range(4000).selectExpr("id as doc_id", "0 as piece", "0L as start", "1 + (id * 7919) % 700 as length", "id as ids_crc32")
+    rows = pack_pieces(pieces, 1000).toPandas()
+    assert len(rows) == 4000 and rows.doc_id.is_unique
+    tasks = (rows.sequence_id // 2**32).value_counts()
+    assert len(tasks) > 8 and tasks.max() < 1000
+    assert rows.sequence_id.nunique() <= 1.01 * rows.length.sum() / 1000
+
+
 def test_pieces_that_fit_nowhere_end_the_rounds(spark):
     pieces = spark.range(3000).selectExpr("id as doc_id", "0 as piece", "0L as start", "600L as length", "id as ids_crc32")
     assert pack_pieces(pieces, 1000, task_pieces=100).select("sequence_id").distinct().count() == 3000
