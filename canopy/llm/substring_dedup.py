@@ -51,7 +51,7 @@ def window_runs(raw: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
             least, span = np.minimum(least[:-step], least[step:]), span + step
         start = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
         end = np.r_[start[1:], len(least)]
-        content = scrambled((sums[end + WINDOW - 1] - sums[start]) * down[start]) >> np.uint64(24)
+        content = scrambled((sums[end + WINDOW - 1] - sums[start]) * down[start])
         to_anchor = (least[start] & LOW).astype("i8") - start
         yield start + base, end - start, to_anchor, (least[start] >> np.uint64(24)).view("i8"), content.view("i8")
 

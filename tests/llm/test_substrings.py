@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from canopy.llm.substring_dedup import drop_repeated_passages
+import numpy as np
+
+from canopy.llm.substring_dedup import drop_repeated_passages, window_runs
 from canopy.llm.suffixes import sorted_suffixes
 from tests.llm.rows import corpus, odd_texts, prose
 
@@ -46,5 +48,11 @@ def test_repeated_passages(spark):
     assert [got[i].n_bytes for i in range(len(texts))] == [len((t or "").encode()) for t in texts]
 
 
+def test_content_hashes_use_all_bits():
+    """Runs of one anchor with equal hashes count as equal, so no bit may be given away."""
+    (*_, content), = window_runs(np.frombuffer(prose(6, 2000).encode(), "u1"))
+    assert np.bitwise_or.reduce(content) == -1 and np.bitwise_and.reduce(content) == 0
+
+
 def test_table_without_rows(spark):
     assert drop_repeated_passages(corpus(spark).limit(0)).count() == 0
