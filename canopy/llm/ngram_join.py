@@ -43,8 +43,7 @@ def count_vector(shingles: np.ndarray) -> np.ndarray:
 
 def folded(points: np.ndarray, n_groups: int) -> np.ndarray:
     """The same points, counted in fewer groups."""
-    points = points.astype("u2")
-    while points.shape[-1] > n_groups:
+    while points.shape[-1] > n_groups:  # counts stay far below 256, as groups are about as many as shingles
         half = points.shape[-1] // 2
         points = points[..., :half] + points[..., half:]
     return points
@@ -60,7 +59,7 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     own = size_class = size.bit_length() - 1
     while size_class == own or 100 * size >= percent << size_class:
         differing = 2 * ((2 << size_class) - 1) * (100 - percent) // (100 + percent)
-        n_groups = differing + 3 + differing // 6
+        n_groups = differing + 3 + differing // 12
         group = (shingles % np.uint64(n_groups)).astype("i8")
         sums = np.zeros(n_groups, "u8")
         np.add.at(sums, group, shingles)
@@ -74,7 +73,7 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, point, groups); the last three are null without words."""
+    """(doc_id, n_shingles, set_key, groups); the last two are null without words."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,13 +82,26 @@ def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 shingles = shingle_set(text.as_py(), width)
                 sizes.append(len(shingles))
                 key = np.array([shingles.sum(), np.bitwise_xor.reduce(scrambled(shingles))], "u8").tobytes() if len(shingles) else None
-                found.append((key, count_vector(shingles).tobytes(), group_keys(shingles, percent).view("i8")) if key else (None,) * 3)
-            kinds = {"set_key": pa.binary(), "point": pa.binary(), "groups": pa.list_(pa.int64())}
+                found.append((key, group_keys(shingles, percent).view("i8")) if key else (None, None))
+            kinds = {"set_key": pa.binary(), "groups": pa.list_(pa.int64())}
             columns = {name: pa.array([x[k] for x in found], kind) for k, (name, kind) in enumerate(kinds.items())}
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), **columns})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_key binary, point binary, groups array<long>")
+    return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_key binary, groups array<long>")
+
+
+def points(texts: DataFrame, width: int) -> DataFrame:
+    """(id, n_shingles, point) for every text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), width) for text in batch["text"]]
+            columns = [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array([count_vector(s).tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "point"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(count, f"id {kind}, n_shingles long, point binary")
 
 
 def tree_leaves(placed: DataFrame) -> DataFrame:
@@ -103,7 +115,7 @@ def tree_leaves(placed: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            group = batch["group"].to_numpy()
+            group, leaves = batch["group"].to_numpy(), []
             borders = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]).tolist() if len(group) else []
             for first, end in zip(borders, [*borders[1:], len(group)]):
                 for start in range(first, end, LEAF):
@@ -111,11 +123,14 @@ def tree_leaves(placed: DataFrame) -> DataFrame:
                     points = [np.frombuffer(p.as_buffer(), "u1") for p in leaf["point"]]
                     n_groups = min(map(len, points))
                     points = np.stack([folded(p, n_groups) for p in points])
-                    ids, owners, sizes = (pa.array([leaf[c].to_pylist()], pa.list_(leaf[c].type)) for c in ("id", "component", "n_shingles"))
-                    same = owners[0].values[0].as_py() if len(set(owners[0].as_py())) == 1 else None
-                    plain = [pa.array([group[start]]), pa.array([number]), ids, owners, sizes, pa.array([same], leaf["component"].type)]
-                    yield pa.RecordBatch.from_arrays([*plain, pa.array([points.tobytes()]), pa.array([points.max(axis=0).tobytes()])], names=names)
+                    ids, owners, sizes = (leaf[c].to_pylist() for c in ("id", "component", "n_shingles"))
+                    only = owners[0] if len(set(owners)) == 1 else None
+                    leaves.append((group[start], number, ids, owners, sizes, only, points.tobytes(), points.max(axis=0).tobytes()))
                     number += 1
+            if leaves:
+                id_kind, number_kind = batch["id"].type, pa.int64()
+                kinds = [number_kind, number_kind, *map(pa.list_, (id_kind, id_kind, number_kind)), id_kind, pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*leaves), kinds)], names=names)
 
     names = ["group", "leaf", "ids", "owners", "sizes", "only", "points", "box"]
     kind = placed.schema["id"].dataType.simpleString()
@@ -134,26 +149,32 @@ def close_points(leaves: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 one, other = ({c: batch[f"{c}{side}"][row] for c in ("leaf", "ids", "owners", "sizes", "points", "box")} for side in ("", "_2"))
-                boxes = [np.frombuffer(leaf["box"].as_buffer(), "u2") for leaf in (one, other)]
+                boxes = [np.frombuffer(leaf["box"].as_buffer(), "u1") for leaf in (one, other)]
                 n_groups = min(map(len, boxes))
                 sizes = [leaf["sizes"].values.to_numpy() for leaf in (one, other)]
                 if not enough(int(np.minimum(*[folded(b, n_groups) for b in boxes]).sum()), sizes[0].min() + sizes[1].min()):
                     continue
                 mine, theirs = (
-                    folded(np.frombuffer(leaf["points"].as_buffer(), "u2").reshape(len(n), -1), n_groups) for leaf, n in zip((one, other), sizes)
+                    folded(np.frombuffer(leaf["points"].as_buffer(), "u1").reshape(len(n), -1), n_groups) for leaf, n in zip((one, other), sizes)
                 )
                 shared = np.stack([np.minimum(point, theirs).sum(axis=1, dtype="i8") for point in mine])
                 close = enough(shared, sizes[0][:, None] + sizes[1])
                 if one["leaf"] == other["leaf"]:
                     close = np.triu(close, 1)
                 i, j = np.nonzero(close)
+                if not len(i):
+                    continue
                 columns = [leaf[c].values.take(pa.array(k)) for c in ("ids", "owners") for leaf, k in ((one, i), (other, j))]
                 share = pa.array(shared[i, j] / (sizes[0][i] + sizes[1][j]))
                 yield pa.RecordBatch.from_arrays([*columns, share], names=["a", "b", "owner_a", "owner_b", "shared"])
 
-    second = leaves.select("group", *[F.col(c).alias(f"{c}_2") for c in leaves.columns if c != "group"])
+    columns = [c for c in leaves.columns if c != "group"]
+    second = [F.col(c).alias(f"{c}_2") for c in columns]
+    within = leaves.where("only is null").select("*", *second)
+    several = leaves.join(leaves.groupBy("group").count().where("count > 1").select("group"), "group")
     different = F.col("only").isNull() | F.col("only_2").isNull() | (F.col("only") != F.col("only_2"))
-    pairs = leaves.join(second, "group").where((F.col("leaf") <= F.col("leaf_2")) & different).drop("group", "only", "only_2")
+    between = several.join(several.select("group", *second), "group").where((F.col("leaf") < F.col("leaf_2")) & different)
+    pairs = within.unionByName(between).drop("group", "only", "only_2")
     kind = leaves.schema["only"].dataType.simpleString()
     return pairs.mapInArrow(meet, f"a {kind}, b {kind}, owner_a {kind}, owner_b {kind}, shared double").where("owner_a <> owner_b")
 
@@ -176,11 +197,8 @@ def ngram_links(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     docs = id_and_text(docs, id_col, text_col)
 
     found = keep(described(docs, width, percent), "documents")
-    sets = found.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "point", "groups")]
-    )
-    sets = keep(sets, "sets")
-    groups = sets.select("id", F.explode("groups").alias("group"))
+    sets = keep(found.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")), "sets")
+    groups = found.join(sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.explode("groups").alias("group"))
     indexed = groups.groupBy("group").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 1")
     # near copies share many groups; one of those with the same members is enough
     indexed = keep(indexed.groupBy("n", "first", "members").agg(F.min("group").alias("group")).select("group", "first"), "indexes")
@@ -193,7 +211,9 @@ def ngram_links(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     joined = components(links)
     placed = members.join(joined.withColumnRenamed("node", "id"), "id", "left").select("group", "id", F.coalesce("component", "id").alias("component"))
     several = placed.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("group")
-    placed = placed.join(several, "group").join(sets.select("id", "n_shingles", "point"), "id")
+    placed = keep(placed.join(several, "group"), "undecided")
+    wanted = texts.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    placed = placed.join(keep(points(wanted, width), "points"), "id")
     close = close_points(keep(tree_leaves(placed), "leaves"), percent)
     close = close.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.greatest("owner_a", "owner_b").alias("owner_a"),
