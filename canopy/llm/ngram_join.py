@@ -4,11 +4,11 @@
    makes the set a point. Two sets share no more than the sum of the smaller
    counts, group by group.
 2. Nearly equal sets differ in few n-grams. Dealt to slightly more groups than
-   that, at least one group is the same in both. Sets that share such a group are
-   indexed together; documents with the same set go on as one.
+   that, at least one group is the same in both. Sets that such groups connect
+   come into one tree; documents with the same set go on as one.
 3. Each document is first tried with the smallest id that it shares a group with.
    This joins most large groups of near copies with one comparison a document.
-4. Where an index still holds several components, its points are packed into the
+4. Where a tree still holds several components, its points are packed into the
    leaves of an R-tree. Leaves meet leaves, and points meet points, only where
    the smaller counts of their boxes, or their own, add up to enough.
 5. What is left is verified on the full sets, the closest pair of two components
@@ -105,9 +105,9 @@ def points(texts: DataFrame, width: int) -> DataFrame:
 
 
 def tree_leaves(placed: DataFrame) -> DataFrame:
-    """Leaves of up to 64 points of one index, neighbours by component and size, each with its box.
+    """Leaves of up to 64 points of one tree, neighbours by component and size, each with its box.
 
-    ``placed`` has (group, component, n_shingles, id, point). ``box`` holds the
+    ``placed`` has (tree, component, n_shingles, id, point). ``box`` holds the
     largest count of each coordinate, and ``only`` the component if all points
     have the same.
     """
@@ -115,9 +115,9 @@ def tree_leaves(placed: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            group, leaves = batch["group"].to_numpy(), []
-            borders = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]).tolist() if len(group) else []
-            for first, end in zip(borders, [*borders[1:], len(group)]):
+            tree, leaves = batch["tree"].to_numpy(zero_copy_only=False), []
+            borders = np.flatnonzero(np.r_[True, tree[1:] != tree[:-1]]).tolist() if len(tree) else []
+            for first, end in zip(borders, [*borders[1:], len(tree)]):
                 for start in range(first, end, LEAF):
                     leaf = batch.slice(start, min(LEAF, end - start))
                     points = [np.frombuffer(p.as_buffer(), "u1") for p in leaf["point"]]
@@ -125,18 +125,18 @@ def tree_leaves(placed: DataFrame) -> DataFrame:
                     points = np.stack([folded(p, n_groups) for p in points])
                     ids, owners, sizes = (leaf[c].to_pylist() for c in ("id", "component", "n_shingles"))
                     only = owners[0] if len(set(owners)) == 1 else None
-                    leaves.append((group[start], number, ids, owners, sizes, only, points.tobytes(), points.max(axis=0).tobytes()))
+                    leaves.append((tree[start], number, ids, owners, sizes, only, points.tobytes(), points.max(axis=0).tobytes()))
                     number += 1
             if leaves:
                 id_kind, number_kind = batch["id"].type, pa.int64()
-                kinds = [number_kind, number_kind, *map(pa.list_, (id_kind, id_kind, number_kind)), id_kind, pa.binary(), pa.binary()]
+                kinds = [id_kind, number_kind, *map(pa.list_, (id_kind, id_kind, number_kind)), id_kind, pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*leaves), kinds)], names=names)
 
-    names = ["group", "leaf", "ids", "owners", "sizes", "only", "points", "box"]
+    names = ["tree", "leaf", "ids", "owners", "sizes", "only", "points", "box"]
     kind = placed.schema["id"].dataType.simpleString()
-    order = ["group", "component", "n_shingles", "id"]
+    order = ["tree", "component", "n_shingles", "id"]
     dealt = placed.select(*order, "point").repartitionByRange(*order).sortWithinPartitions(*order)
-    return dealt.mapInArrow(pack, f"group long, leaf long, ids array<{kind}>, owners array<{kind}>, sizes array<long>, only {kind}, points binary, box binary")
+    return dealt.mapInArrow(pack, f"tree {kind}, leaf long, ids array<{kind}>, owners array<{kind}>, sizes array<long>, only {kind}, points binary, box binary")
 
 
 def close_points(leaves: DataFrame, percent: int) -> DataFrame:
@@ -168,13 +168,16 @@ def close_points(leaves: DataFrame, percent: int) -> DataFrame:
                 share = pa.array(shared[i, j] / (sizes[0][i] + sizes[1][j]))
                 yield pa.RecordBatch.from_arrays([*columns, share], names=["a", "b", "owner_a", "owner_b", "shared"])
 
-    columns = [c for c in leaves.columns if c != "group"]
-    second = [F.col(c).alias(f"{c}_2") for c in columns]
+    second = [F.col(c).alias(f"{c}_2") for c in leaves.columns if c != "tree"]
     within = leaves.where("only is null").select("*", *second)
-    several = leaves.join(leaves.groupBy("group").count().where("count > 1").select("group"), "group")
+    # leaves of the most frequent component have no business with each other, so a large group is read once for each other leaf
+    counts = leaves.groupBy("tree", "only").agg(F.count("*").alias("n"))
+    trees = counts.groupBy("tree").agg(F.sum("n").alias("n"), F.max_by("only", F.when(F.col("only").isNotNull(), F.col("n"))).alias("largest")).where("n > 1")
+    several = leaves.join(trees.select("tree", "largest"), "tree").withColumn("inner", F.coalesce(F.col("only") == F.col("largest"), F.lit(False)))
+    others = several.select("tree", *second, F.col("inner").alias("inner_2"))
     different = F.col("only").isNull() | F.col("only_2").isNull() | (F.col("only") != F.col("only_2"))
-    between = several.join(several.select("group", *second), "group").where((F.col("leaf") < F.col("leaf_2")) & different)
-    pairs = within.unionByName(between).drop("group", "only", "only_2")
+    between = several.where("not inner").drop("inner", "largest").join(others, "tree").where(different & (F.col("inner_2") | (F.col("leaf") < F.col("leaf_2"))))
+    pairs = within.unionByName(between.drop("inner_2")).drop("tree", "only", "only_2")
     kind = leaves.schema["only"].dataType.simpleString()
     return pairs.mapInArrow(meet, f"a {kind}, b {kind}, owner_a {kind}, owner_b {kind}, shared double").where("owner_a <> owner_b")
 
@@ -208,11 +211,13 @@ def ngram_links(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     first = keep(members.where("id <> first").groupBy(F.col("id").alias("a")).agg(F.min("first").alias("b")), "first-pairs")
     links = keep(confirmed(first, texts, width, percent), "first-links")
 
-    joined = components(links)
-    placed = members.join(joined.withColumnRenamed("node", "id"), "id", "left").select("group", "id", F.coalesce("component", "id").alias("component"))
-    several = placed.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("group")
-    placed = keep(placed.join(several, "group"), "undecided")
-    wanted = texts.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    joined, trees = components(links), components(members.select("id", "first").distinct())
+    ids = texts.select(F.col("doc_id").alias("id")).distinct()
+    placed = ids.join(joined.withColumnRenamed("node", "id"), "id", "left").join(trees.select(F.col("node").alias("id"), F.col("component").alias("tree")), "id", "left")
+    placed = placed.select("id", F.coalesce("tree", "id").alias("tree"), F.coalesce("component", "id").alias("component"))
+    several = placed.groupBy("tree").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("tree")
+    placed = keep(placed.join(several, "tree"), "undecided")
+    wanted = texts.join(placed.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     placed = placed.join(keep(points(wanted, width), "points"), "id")
     close = close_points(keep(tree_leaves(placed), "leaves"), percent)
     close = close.select(
