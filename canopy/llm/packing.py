@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm.columns import id_and_text
-from canopy.llm.vocab import json_encoding
+from canopy.llm.vocab import encode_text
 from canopy.workspace import materialize, new_run_dir, ship_package
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -35,11 +35,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -
     """The tokens of each text and ``end_id``, cut so that all pieces but the first are full."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = json_encoding(vocabulary)
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*encoding.encode(text.as_py(), allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode_text(vocabulary, text.as_py()), end_id], "<u4")
                 cuts = range(len(ids) % capacity or capacity, len(ids), capacity)
                 for piece, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(ids)])):
                     found.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b])))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm.columns import id_and_text
-from canopy.llm.vocab import cut_safely, json_encoding
+from canopy.llm.vocab import apart_from_long_space, cut_safely, encode_long_space, json_encoding
 from canopy.workspace import ship_package
 
 #: Longer texts are encoded in parts of about this many characters.
@@ -18,10 +18,10 @@ PART_CHARS = 200_000
 BATCH_BYTES = 1_000_000
 
 
-def even_batches(texts, part_chars: int, batch_bytes: int) -> Iterator[tuple[list[int], list[str]]]:
-    """Parts of the texts, with the row of each, in batches of about ``batch_bytes``."""
+def even_batches(texts: Iterable[tuple[int, str]], part_chars: int, batch_bytes: int) -> Iterator[tuple[list[int], list[str]]]:
+    """Parts of the (row, text) pairs, with the row of each, in batches of about ``batch_bytes``."""
     rows, parts, size = [], [], 0
-    for row, text in enumerate(texts):
+    for row, text in texts:
         for part in cut_safely(text, part_chars) if len(text) > part_chars else [text]:
             rows.append(row)
             parts.append(part)
@@ -39,7 +39,17 @@ def token_counter(vocabulary: str, part_chars: int = PART_CHARS, batch_bytes: in
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         encoding, counts = json_encoding(vocabulary), [0] * len(texts)
-        for rows, parts in even_batches(texts, part_chars, batch_bytes):
+
+        def plain() -> Iterator[tuple[int, str]]:
+            """What is left of the texts when long white space is counted by itself."""
+            for row, text in enumerate(texts):
+                for part in apart_from_long_space(text, encoding.special_tokens_set) if len(text) >= 100_000 else [text]:
+                    if len(part) >= 99_999 and part.isspace():
+                        counts[row] += len(encode_long_space(vocabulary, part))
+                    else:
+                        yield row, part
+
+        for rows, parts in even_batches(plain(), part_chars, batch_bytes):
             for row, tokens in zip(rows, encoding.encode_batch(parts, num_threads=1, allowed_special="all")):
                 counts[row] += len(tokens)
         return pd.Series(counts, dtype="int64")

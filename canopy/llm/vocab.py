@@ -14,6 +14,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A single space between two other characters always starts a new token.
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
+#: White space so long that splitting by the pattern would exhaust the regular-expression engine; these are all characters of Unicode's White_Space.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 
 def vocabulary_path(name: str) -> str:
     """A path as it is; a bare file name lies in the folder that TOKENIZER_DIR names."""
@@ -65,9 +68,37 @@ def cut_safely(text: str, size: int) -> list[str]:
 
 
 @lru_cache(maxsize=4)
-def json_encoding(path: str):
+def json_encoding(path: str, pattern: str = SPLIT_PATTERN):
     """A ``tokenizers`` byte-level file as an encoder; strings of special tokens count as those tokens."""
     import tiktoken
 
     ranks, special = read_json_ranks(path)
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+def apart_from_long_space(text: str, special: set[str]) -> list[str]:
+    """The text in parts, with long white space on its own.
+
+    Like the split pattern, it leaves the last white space to the word behind,
+    but not to a special token.
+    """
+    cuts = [0]
+    for run in LONG_SPACE.finditer(text):
+        alone = run.end() == len(text) or text.startswith(tuple(special), run.end())
+        cuts += [run.start(), run.end() - (not alone)]
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)]) if a < b]
+
+
+def encode_long_space(path: str, space: str) -> list[int]:
+    """The tokens of white space that stands between two others."""
+    return json_encoding(path, r"\s+").encode_ordinary(space)
+
+
+def encode_text(path: str, text: str) -> list[int]:
+    """The tokens of a whole text by a ``tokenizers`` byte-level file."""
+    encoding, ids = json_encoding(path), []
+    parts = apart_from_long_space(text, encoding.special_tokens_set) if len(text) >= 100_000 else [text]
+    for part in parts:
+        long_space = len(part) >= 99_999 and part.isspace()
+        ids += encode_long_space(path, part) if long_space else encoding.encode(part, allowed_special="all")
+    return ids

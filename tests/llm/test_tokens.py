@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from canopy.llm.bpe_codec import encode_documents
 from canopy.llm.packing import best_fit, pack_documents, pack_pieces
-from canopy.llm.token_counts import even_batches, token_counter
+from canopy.llm.packing import packed_documents
+from canopy.llm.token_counts import document_token_counts, even_batches, token_counter
 from canopy.llm.vocab import SPLIT_PATTERN, read_ranks, vocabulary_path
 from tests.llm.rows import corpus, odd_texts
 
@@ -40,7 +41,7 @@ def test_token_counts(spark):
 
 
 def test_batches_are_balanced():
-    batches = list(even_batches(["a b " * 1000, "", "c"], 100, 500))
+    batches = list(even_batches(enumerate(["a b " * 1000, "", "c"]), 100, 500))
     assert "".join(p for _, parts in batches for p in parts) == "a b " * 1000 + "c"
     assert all(sum(map(len, parts)) <= 700 for _, parts in batches)
 
@@ -94,3 +95,16 @@ def test_pieces_that_fit_nowhere_end_the_rounds(spark):
 def test_best_fit_takes_the_fullest():
     bins, offsets = best_fit(np.array([3, 7, 6, 4, 10]), 10)
     assert len(set(bins)) == 3 and bins[0] == bins[1] and bins[2] == bins[3]
+
+
+def test_long_white_space_gives_the_ids_of_the_library(spark, tmp_path):
+    """White space of any length, before a word, a special token or the end; made up for the test."""
+    texts = [" " * 2_000_000, "\n" * 2_000_000, f"one{' ' * 1_100_000}two", f"a {chr(0x3000) * 100_001}<|endoftext|> b", f"\t{' ' * 99_999}x", "short  text"]
+    corpus(spark, texts + texts[2:4]).write.parquet(f"{tmp_path}/documents.parquet")
+    library = library_ids(texts + texts[2:4])
+    counts = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in document_token_counts(spark, str(tmp_path)).collect()}
+    assert counts == {i: (len(t.encode()), len(ids), len(ids) > 512) for i, (t, ids) in enumerate(zip(texts + texts[2:4], library))}
+    pieces = sorted(packed_documents(spark, str(tmp_path)).select("doc_id", "start", "length", "ids_crc32").collect())
+    for doc_id, start, length, checksum in pieces:
+        assert zlib.crc32(np.array([*library[doc_id], 0], "<u4")[start : start + length]) == checksum
+    assert sum(r.length for r in pieces) == sum(len(ids) + 1 for ids in library)
