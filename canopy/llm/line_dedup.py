@@ -16,6 +16,8 @@ from canopy.workspace import materialize, new_run_dir
 
 #: Lines on more than this share of the different pages of a site are boilerplate.
 MAX_SHARE = 0.1
+#: White space within a line.
+SPACES = " \t\r\x0b\x0c"
 #: A line on fewer pages is not repeated: two pages with the same lines may be versions of one text, which would lose them in both.
 MIN_PAGES = 3
 
@@ -26,15 +28,16 @@ def line_key(line: Column) -> Column:
     A site has at most (lines per page / share) boilerplate lines, so that
     another line shares the hash of one of them is out of the question.
     """
-    return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\x0c")))
+    return F.xxhash64(F.btrim(line, F.lit(SPACES)))
 
 
 def boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
     """(host, boilerplate): the keys of each host's boilerplate lines; ``pages`` has (host, text)."""
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     keyed = pages.where("host is not null").select("host", F.xxhash64("text").alias("page"), F.array_distinct(F.transform(lines, line_key)).alias("keys"))
-    totals = keyed.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
-    found = keyed.select("host", "page", F.explode("keys").alias("key")).distinct().groupBy("host", "key").agg(F.count("*").alias("n_found"))
+    different = keyed.groupBy("host", "page").agg(F.any_value("keys").alias("keys"))
+    totals = keyed.groupBy("host").agg(F.count_distinct("page").alias("n_pages"))
+    found = different.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n_found"))
     frequent = found.where(F.col("n_found") >= min_pages).join(totals, "host").where(F.col("n_found") > max_share * F.col("n_pages"))
     return frequent.groupBy("host").agg(F.collect_list("key").alias("boilerplate"))
 
@@ -56,20 +59,25 @@ def drop_boilerplate(docs: DataFrame, host_col: str, text_col: str, max_share: f
 
 
 def visible_lines(html: Column) -> Column:
-    """The text of a page, with a line for each block."""
-    text = F.regexp_replace(html, r"(?is)<(script|style|title)\b.*?</\1\s*>|<!--.*?-->", "\n")
-    text = F.regexp_replace(text, r"(?i)</?(?:a|b|i|em|strong|span|small)\b[^>]*>", "")
-    text = F.regexp_replace(text, r"\s*<[^>]*>\s*", "\n")
+    """The text of a page, with a line for each block and no white space around lines.
+
+    As in browsers, a script or comment without an end goes on to the end of the
+    page. No pattern looks at a character more than a few times.
+    """
+    text = F.regexp_replace(html, r"(?is)<(script|style|title)\b.*?(?:</\1\s*+>|\z)|<!--.*?(?:-->|\z)", "\n")
+    text = F.regexp_replace(text, r"(?i)</?(?:a|b|i|em|strong|span|small)\b[^<>]*+>", "")
+    text = F.regexp_replace(text, r"<[^<>]*+>", "\n")
     for name, character in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("#39", "'"), ("nbsp", " "), ("amp", "&")):
         text = F.replace(text, F.lit(f"&{name};"), F.lit(character))
-    return F.btrim(F.regexp_replace(text, r"\n\s*\n", "\n"), F.lit("\n"))
+    return F.array_join(F.array_remove(F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES))), ""), "\n")
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page without the lines that its site repeats, and how many lines went."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    text = visible_lines(F.coalesce("html", F.lit("")))
-    pages = pages.select("page_id", F.lower(F.regexp_extract("url", r"^\w+://([^/?#:]+)", 1)).alias("host"), text.alias("full_text"))
-    lines = lambda text: F.size(F.filter(F.split(text, "\n"), lambda line: line != "")).cast("long")
-    kept = drop_boilerplate(pages.withColumn("text", F.col("full_text")), "host", "text")
-    return kept.select("page_id", "host", lines("full_text").alias("n_lines"), (lines("full_text") - lines("text")).alias("n_dropped"), "text")
+    host = F.lower(F.regexp_extract("url", r"^\w+://([^/?#:]+)", 1)).alias("host")
+    pages = pages.select("page_id", host, visible_lines(F.coalesce("html", F.lit(""))).alias("text"))
+    pages = materialize(pages, posixpath.join(new_run_dir(spark, "line-dedup"), "visible"))
+    lines = lambda text: F.when(F.col(text) == "", 0).otherwise(F.regexp_count(text, F.lit("\n")) + 1).cast("long")
+    kept = drop_boilerplate(pages.withColumn("n_lines", lines("text")), "host", "text")
+    return kept.select("page_id", "host", "n_lines", (F.col("n_lines") - lines("text")).alias("n_dropped"), "text")
