@@ -112,14 +112,18 @@ class TreeEnsemble:
         vals = np.array(self.values, dtype=np.float64).reshape(self.n_trees, 1 << d, len(self.classes))
         return pos, thr, vals, np.array(self.classes, dtype=np.int64)
 
-    def _scorer(self):
+    def scorer(self):
+        """(leaves_of, scores_of, classes): NumPy functions of a matrix of features, for use in tasks."""
         ship_package(SparkSession.getActiveSession())
         pos, thr, vals, classes = self.arrays()
         weights = (1 << np.arange(pos.shape[1])).astype(np.int64)
 
         def leaves_of(x: np.ndarray) -> np.ndarray:
             """Leaf number per row and tree; NaN (null) is never greater."""
-            return ((x[:, pos] > thr) * weights).sum(axis=2)
+            leaves = np.zeros((len(x), len(pos)), dtype=np.int64)
+            for level, weight in enumerate(weights):
+                leaves += (x[:, pos[:, level]] > thr[:, level]) * weight
+            return leaves
 
         def scores_of(x: np.ndarray, n_trees: int | None = None) -> np.ndarray:
             lv = leaves_of(x)
@@ -132,7 +136,7 @@ class TreeEnsemble:
 
     def score_column(self, vector: Column) -> Column:
         """``array<double>`` of class scores (ascending class code)."""
-        _, scores_of, _ = self._scorer()
+        _, scores_of, _ = self.scorer()
 
         @F.pandas_udf(T.ArrayType(T.DoubleType()))
         def scores(v: pd.Series) -> pd.Series:
@@ -142,7 +146,7 @@ class TreeEnsemble:
 
     def predict_column(self, vector: Column) -> Column:
         """Class with the highest score; the lowest code wins ties."""
-        _, scores_of, classes = self._scorer()
+        _, scores_of, classes = self.scorer()
 
         @F.pandas_udf(T.IntegerType())
         def predict(v: pd.Series) -> pd.Series:
@@ -158,7 +162,7 @@ class TreeEnsemble:
         A message stays one row: all its feature rows are scored in one batch
         and the predictions keep the message's row order.
         """
-        _, scores_of, classes = self._scorer()
+        _, scores_of, classes = self.scorer()
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def predict(msgs: pd.Series) -> pd.Series:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from canopy.functions.features import ID, LABEL, QUANTITATIVE
 from canopy.operators import drift, messages, profile
 from canopy.operators.split import stratified_shards
 from canopy.plans.context import SHARD_SALT, Folder
+from canopy.sources.archive import archive_contents, archive_messages, read_archive
 from canopy.sources.topics import as_topic_rows, write_topic_files
 from canopy.workspace import new_run_dir
 from canopy.plans.sql_fragments import QUANT_LIST, feature_messages_ctes, raw_messages_ctes, scaler_ctes, split_ctes
@@ -31,11 +33,12 @@ def replay_messages(holdout: DataFrame) -> DataFrame:
     ``producer_1`` in batches of 32; both go to one topic.
     """
     shards = stratified_shards(holdout, SHARD_SALT)
-    out = None
-    for key, shard, size in REPLAY_SOURCES:
-        msgs = messages.batch_rows_into_messages(shards.where(F.col("shard") == shard).drop("shard"), key, size)
-        out = msgs if out is None else out.unionByName(msgs)
-    return out
+    return source_messages({shard: shards.where(F.col("shard") == shard).drop("shard") for _, shard, _ in REPLAY_SOURCES})
+
+
+def source_messages(shards: dict[str, DataFrame]) -> DataFrame:
+    """The messages of each replay source, from the rows of its shard."""
+    return reduce(DataFrame.unionByName, [messages.batch_rows_into_messages(shards[shard], key, size) for key, shard, size in REPLAY_SOURCES])
 
 
 def publish_replay(replayed: DataFrame, topic_dir: str, topic: str = "raw_data", mode: str = "append") -> None:
@@ -71,6 +74,14 @@ def arrival_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return messages.arrival_lag_by_source(*map(f.topic, ("raw_messages", "feature_messages", "result_messages")))
 
 
+def archive_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the exports of all three topics, and list what the archive holds."""
+    f, path = Folder(spark, folder), posixpath.join(new_run_dir(spark, "archive"), "messages")
+    for name in ("raw_messages", "feature_messages", "result_messages"):
+        archive_messages(f.topic(name), path)
+    return archive_contents(read_archive(spark, path))
+
+
 def source_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return messages.source_rate_per_minute(Folder(spark, folder).topic("raw_messages"))
 

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.operators import messages, metrics, monitoring
+from canopy.operators import change_points, messages, metrics, monitoring
 from canopy.plans.context import Folder
 from canopy.streaming.history import HistoryTable
 from canopy.workspace import materialize, new_run_dir
@@ -71,6 +71,11 @@ def worst_messages(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return monitoring.worst_messages(_decoded(spark, folder), k)
 
 
+def accuracy_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when each source is better or worse than before."""
+    return change_points.accuracy_change_points(_message_metrics(spark, folder))
+
+
 def rolling_message_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.rolling_accuracy(_message_metrics(spark, folder))
 

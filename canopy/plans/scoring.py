@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.features import ID, LABEL
-from canopy.operators import metrics
+from canopy.functions.features import FEATURES, ID, LABEL
+from canopy.operators import importance, metrics
 from canopy.operators.scaler import Scaler, apply_scaler
 from canopy.operators.trees import TreeEnsemble, log_softmax_at, model_feature_usage as usage_of, softmax, to_matrix
 from canopy.plans.context import DEFAULT_MODEL, Folder
@@ -107,8 +107,10 @@ def accuracy_on_unseen_samples(spark: SparkSession, folder: str, model_id: str =
     Re-entered samples can land on both sides of the split and flatter the model.
     """
     f = Folder(spark, folder)
-    trained = f.scaled(f.train).select("features").distinct().withColumn("in_train", F.lit(True))
-    scored = f.model(model_id).predict_vectors(f.scaled(f.holdout)).join(trained, "features", "left")
+    values = F.array(*FEATURES).alias("values")
+    trained = f.train.select(values).distinct().withColumn("in_train", F.lit(True))
+    predicted = f.model(model_id).predict_vectors(f.holdout.select(LABEL, values, f.scaler.vector_from_columns().alias("features")))
+    scored = predicted.join(trained, "values", "left")
     counts = scored.groupBy(F.coalesce("in_train", F.lit(False)).alias("seen")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == F.col("y_pred")).alias("correct")
     )
@@ -134,6 +136,14 @@ def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def permutation_importance(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Which features the stored model relies on, by the hold-out accuracy it loses without them."""
+    f = Folder(spark, folder)
+    holdout = materialize(f.scaled(f.holdout), posixpath.join(new_run_dir(spark, "importance"), "holdout"))
+    ship_package(spark)
+    return importance.permutation_importance(holdout, f.model(model_id), FEATURES, holdout.count())
+
+
 def _curve_partials(model: TreeEnsemble):
     """Per-partition sums of log loss and hits for every prefix of the ensemble.
 

@@ -66,6 +66,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, if it is not there, for a stream that starts before its first file."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.mkdirs(p)
+
+
 def committed_versions(spark: SparkSession, base: str) -> list[int]:
     fs, p = _hadoop_fs(spark, base)
     if not fs.exists(p):
