@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.columns import id_and_text
@@ -33,6 +33,8 @@ from canopy.workspace import materialize, new_run_dir, ship_package
 
 #: Points in a leaf of the tree.
 LEAF = 64
+#: So many ids, of a few dozen bytes each, are sent to all tasks; more are joined by a shuffle.
+FEW = 2_000_000
 
 
 def count_vector(shingles: np.ndarray) -> np.ndarray:
@@ -182,6 +184,11 @@ def close_points(leaves: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(meet, f"a {kind}, b {kind}, owner_a {kind}, owner_b {kind}, shared double").where("owner_a <> owner_b")
 
 
+def few(ids: DataFrame) -> DataFrame:
+    """A written table of ids, marked to be sent to all tasks if it is small."""
+    return F.broadcast(ids) if ids.count() <= FEW else ids
+
+
 def ngram_links(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row.
 
@@ -201,17 +208,21 @@ def ngram_links(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
 
     found = keep(described(docs, width, percent), "documents")
     sets = keep(found.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")), "sets")
-    groups = found.join(sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.explode("groups").alias("group"))
-    indexed = groups.groupBy("group").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 1")
-    # near copies share many groups; one of those with the same members is enough
-    indexed = keep(indexed.groupBy("n", "first", "members").agg(F.min("group").alias("group")).select("group", "first"), "indexes")
-    members = keep(groups.join(indexed, "group"), "members")
+    groups = found.join(few(sets.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.explode("groups").alias("group"))
+    same = Window.partitionBy("group")
+    members = groups.select("id", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last")).where("first <> last")
+    members = keep(members.select("id", "first").distinct(), "members")
+
+    texts = keep(docs.join(few(keep(members.select(F.col("id").alias("doc_id")).distinct(), "member-ids")), "doc_id", "left_semi"), "texts")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        ids = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{name}-ids")
+        return keep(confirmed(pairs, texts.join(few(ids), "doc_id", "left_semi"), width, percent), f"{name}-links")
 
-    texts = keep(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
     first = keep(members.where("id <> first").groupBy(F.col("id").alias("a")).agg(F.min("first").alias("b")), "first-pairs")
-    links = keep(confirmed(first, texts, width, percent), "first-links")
+    links = verified(first, "first")
 
-    joined, trees = components(links), components(members.select("id", "first").distinct())
+    joined, trees = components(links), components(members)
     ids = texts.select(F.col("doc_id").alias("id")).distinct()
     placed = ids.join(joined.withColumnRenamed("node", "id"), "id", "left").join(trees.select(F.col("node").alias("id"), F.col("component").alias("tree")), "id", "left")
     placed = placed.select("id", F.coalesce("tree", "id").alias("tree"), F.coalesce("component", "id").alias("component"))
@@ -228,13 +239,13 @@ def ngram_links(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
 
     closest = close.groupBy("owner_a", "owner_b").agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("pair")).select("pair.*")
     closest = keep(closest, "closest")
-    links = links.unionByName(keep(confirmed(closest, texts, width, percent), "closest-links"))
+    links = links.unionByName(verified(closest, "closest"))
     joined = keep(components(links), "joined")
     rest = close.select("a", "b").join(closest, ["a", "b"], "left_anti")
     for c in "ab":
         rest = rest.join(joined.select(F.col("node").alias(c), F.col("component").alias(f"owner_{c}")), c, "left")
     rest = rest.where(F.coalesce("owner_a", "a") != F.coalesce("owner_b", "b")).select("a", "b")
-    links = links.unionByName(keep(confirmed(keep(rest, "other-pairs"), texts, width, percent), "other-links"))
+    links = links.unionByName(verified(keep(rest, "other-pairs"), "other"))
 
     joined = components(links).withColumnRenamed("node", "id")
     of_set = sets.select("set_key", "id").join(joined, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
