@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.operators.monitoring import ARRIVAL
-from canopy.operators.sequence import number_rows, range_bucket
+from canopy.operators.monitoring import ARRIVAL, arrival_bucket
+from canopy.operators.sequence import number_rows
 
 
 def accuracy_change_points(metrics: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
@@ -19,7 +19,7 @@ def accuracy_change_points(metrics: DataFrame, rows_per_bucket: int = 1_000_000)
     no task sorts all messages of a busy source.
     """
     order = [F.col(c) for c in ARRIVAL]
-    bucket = range_bucket(metrics, F.unix_micros("timestamp"), rows_per_bucket)
+    bucket = arrival_bucket(metrics, rows_per_bucket)
     numbered = number_rows(metrics, order, bucket, partition_by=["key"], running=["n_rows", "correct"], ordinal="before")
     totals = metrics.groupBy(F.col("key").alias("source")).agg(
         F.count("*").alias("messages"), F.sum("n_rows").alias("all_rows"), F.sum("correct").alias("all_correct")

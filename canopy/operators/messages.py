@@ -20,9 +20,28 @@ from canopy.operators.sequence import number_rows, range_bucket
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
+#: Up to so many identities of repeated messages are sent to every task.
+FEW_COPIES = 500_000
+
+
 def distinct_messages(topic: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset)."""
-    return topic.dropDuplicates(MESSAGE_ID)
+    """One row per (topic, partition, offset).
+
+    Payloads are large and copies are rare, so in a stored topic a first pass
+    over the identities alone finds the repeated ones. Only messages stored
+    more than once are then shuffled; all others stay where they are read.
+    """
+    if topic.isStreaming:
+        return topic.dropDuplicates(MESSAGE_ID)
+    repeated = topic.groupBy(*MESSAGE_ID).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    n_repeated = repeated.limit(FEW_COPIES + 1).count()
+    if n_repeated == 0:
+        return topic
+    if n_repeated > FEW_COPIES:
+        return topic.dropDuplicates(MESSAGE_ID)
+    copies = F.broadcast(repeated)
+    stored_once = topic.join(copies, MESSAGE_ID, "left_anti")
+    return stored_once.unionByName(topic.join(copies, MESSAGE_ID, "left_semi").dropDuplicates(MESSAGE_ID))
 
 
 def _envelope() -> list[Column]:
@@ -262,7 +281,7 @@ def batch_rows_into_messages(
     ranked = number_rows(
         samples.select(ID, record_struct().alias("_rec")),
         order_by=[F.col(ID)],
-        bucket=range_bucket(samples, F.col(ID), **kwargs),
+        bucket=range_bucket(samples, [F.col(ID)], **kwargs),
         ordinal="_r",
     )
     grouped = ranked.groupBy(F.floor(F.col("_r") / batch_size).cast("long").alias("seq")).agg(

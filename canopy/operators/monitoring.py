@@ -9,7 +9,7 @@ the whole topic, or one source's messages, in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.operators.messages import message_metrics
@@ -18,9 +18,10 @@ from canopy.operators.sequence import number_rows, range_bucket, rolling_mean
 ARRIVAL = ["timestamp", "partition", "offset"]
 
 
-def _arrival_bucket(df: DataFrame, rows_per_bucket: int | None) -> F.Column:
+def arrival_bucket(df: DataFrame, rows_per_bucket: int | None = None) -> Column:
+    """Ranges of arrival order for ``number_rows``."""
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    return range_bucket(df, F.unix_micros("timestamp"), **kwargs)
+    return range_bucket(df, [F.unix_micros("timestamp"), F.col("partition"), F.col("offset")], **kwargs)
 
 
 def metric_history(decoded: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def metric_history(decoded: DataFrame, rows_per_bucket: int | None = None) -> Da
 def number_messages(m: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """Number per-message metric rows (n_rows, correct, ...) in arrival order."""
     numbered = number_rows(
-        m, [F.col(c) for c in ARRIVAL], _arrival_bucket(m, rows_per_bucket), running=["n_rows", "correct"]
+        m, [F.col(c) for c in ARRIVAL], arrival_bucket(m, rows_per_bucket), running=["n_rows", "correct"]
     )
     return numbered.withColumnRenamed("running_n_rows", "running_rows")
 
@@ -78,7 +79,7 @@ def rolling_message_accuracy(decoded: DataFrame, width: int = 50, rows_per_bucke
 def rolling_accuracy(m: DataFrame, width: int = 50, rows_per_bucket: int | None = None) -> DataFrame:
     """Rolling mean accuracy per source over per-message metric rows."""
     numbered = number_rows(
-        m, [F.col(c) for c in ARRIVAL], _arrival_bucket(m, rows_per_bucket), partition_by=["key"], ordinal="seq"
+        m, [F.col(c) for c in ARRIVAL], arrival_bucket(m, rows_per_bucket), partition_by=["key"], ordinal="seq"
     )
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     rolled = rolling_mean(numbered, "accuracy", "seq", width, partition_by=["key"], out="rolling_accuracy", **kwargs)

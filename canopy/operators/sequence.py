@@ -17,24 +17,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+#: Buckets hold more rows, which tasks sort with spilling, rather than exceed this number.
+MAX_BUCKETS = 4096
+#: Sampled sort keys for each border between buckets.
+KEYS_PER_BORDER = 64
 
 
-def range_bucket(df: DataFrame, value: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
-    """A bucket number that never decreases as ``value`` grows.
+def range_bucket(df: DataFrame, order_by: list[Column], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
+    """A bucket number that never decreases along ``order_by``.
 
-    Equal-width ranges between the smallest and largest value, sized so that an
-    evenly spread column puts about ``rows_per_bucket`` rows in each bucket.
-    Only three numbers (min, max, count) reach the driver.
+    ``order_by`` holds numeric columns. The borders between buckets are quantiles
+    of a sample of the full sort key, so each bucket gets about
+    ``rows_per_bucket`` rows, whether values lie far out or many are equal. The
+    sample decides only how even the buckets are, never a result.
     """
-    row = df.select(value.cast("long").alias("_v")).agg(
-        F.min("_v").alias("lo"), F.max("_v").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None:
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_by)])
+    keys = df.select(key.alias("key"))
+    n = keys.count()
+    buckets = min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket)))
+    if buckets <= 1:
         return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((value.cast("long") - F.lit(lo)) / F.lit(width)).cast("long")
+    sampled = keys.sample(min(1.0, KEYS_PER_BORDER * buckets / n), seed=0).agg(F.sort_array(F.collect_list("key")).alias("s"))
+    nth = F.sequence(F.lit(1), F.lit(buckets - 1))
+    at = lambda i: (i * F.size("s") / F.lit(buckets)).cast("int")
+    borders = sampled.select(F.array_distinct(F.transform(nth, lambda i: F.get("s", at(i)))).alias("borders"))
+    text = borders.select(F.to_json("borders", {"ignoreNullFields": "false"})).first()[0]
+    return _borders_upto(key, F.from_json(F.lit(text), borders.schema["borders"].dataType), buckets)
+
+
+def _borders_upto(key: Column, borders: Column, n: int) -> Column:
+    """How many of at most ``n`` ascending borders are not above the key, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(n.bit_length()))])
+    passed = lambda found, step: F.get(borders, found + step - 1) <= key
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(passed(found, step), found + step).otherwise(found)).cast("long")
 
 
 def number_rows(
@@ -108,27 +123,3 @@ def rolling_mean(
         .where(~F.col("_ctx"))
         .drop("_blk", "_ctx")
     )
-
-
-def group_range_bucket(
-    df: DataFrame, value: str, group: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
-) -> Column:
-    """Per-group equal-width range buckets of a numeric column.
-
-    Each group gets its own range and width, so groups on very different
-    scales are all cut into buckets of about ``rows_per_bucket`` rows. One
-    row per group (min, max, count) is collected; the number of groups is
-    bounded by the caller (features, sources).
-    """
-    rows = df.groupBy(group).agg(
-        F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).collect()
-    bucket = F.lit(0).cast("long")
-    for r in rows:
-        if r["lo"] is None:
-            continue
-        buckets = max(1, math.ceil(r["n"] / max(1, rows_per_bucket)))
-        width = (float(r["hi"]) - float(r["lo"])) / buckets or 1.0
-        inside = F.least(F.floor((F.col(value) - F.lit(float(r["lo"]))) / F.lit(width)), F.lit(buckets - 1))
-        bucket = F.when(F.col(group) == F.lit(r[group]), inside.cast("long")).otherwise(bucket)
-    return bucket

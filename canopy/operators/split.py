@@ -6,19 +6,19 @@ the largest remainders (ties to the lower class code). Inside a class, rows
 are ordered by the lowercase hex MD5 of ``salt || id`` and then by id; the
 first rows of that order form the test side.
 
-At scale a class may hold a third of all rows, so ranking inside a class with
-a window would sort that class in one task. Instead the first 20 bits of the
-hash cut every class into ordered buckets; a histogram of (class, bucket)
-counts finds, per class, the single bucket where its quota ends. Rows before
-that bucket are test rows, rows after it train rows, and only the rows of the
-boundary bucket are ranked.
+So each class has one cut-off: the hash of its last test row (ids are unique,
+and so are their hashes). It is found by selection, not by sorting the class:
+a histogram over the first 20 bits of the hash tells in which of 2**20 ranges
+the quota of a class ends, and only the rows of that range are ranked. Once the
+cut-offs are known (one per class), a split is a comparison within each row:
+one scan, and no shuffle.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.features import ID, LABEL
@@ -31,6 +31,11 @@ def split_hash(salt: str, id_col: str = ID):
     return F.md5(F.concat(F.lit(salt), F.col(id_col).cast("string")))
 
 
+def hash_range(digest: Column) -> Column:
+    """Number of the hash range that a hex digest lies in; it rises with the digest."""
+    return F.conv(F.substring(digest, 1, HASH_BUCKET_HEX_DIGITS), 16, 10).cast("long")
+
+
 def class_quotas(counts: DataFrame, fraction: float, label: str = LABEL) -> DataFrame:
     """Test places per class from a (label, _nc) table, by largest remainder.
 
@@ -63,7 +68,7 @@ def split_bounds(
     number of classes, whatever the number of rows.
     """
     hashed = df.where(F.col(label).isNotNull()).select(
-        F.col(label), F.conv(F.substring(split_hash(salt, id_col), 1, HASH_BUCKET_HEX_DIGITS), 16, 10).cast("long").alias("_hb")
+        F.col(label), hash_range(split_hash(salt, id_col)).alias("_hb")
     )
     hist = hashed.groupBy(label, "_hb").agg(F.count(F.lit(1)).alias("_n"))
     quotas = class_quotas(hist.groupBy(label).agg(F.sum("_n").alias("_nc")), fraction, label)
@@ -80,6 +85,26 @@ def split_bounds(
     )
 
 
+def class_cutoffs(df: DataFrame, fraction: float, salt: str, id_col: str = ID, label: str = LABEL) -> list[Row]:
+    """(label, hash) of the last test row of every class that has test rows."""
+    bounds = [r for r in split_bounds(df, fraction, salt, id_col, label).collect() if r["_need"] > 0]
+    if not bounds:
+        return []
+    per_class = lambda name: F.element_at(F.create_map(*[F.lit(x) for r in bounds for x in (r[label], int(r[name]))]), F.col(label))
+    hashed = df.select(F.col(label), split_hash(salt, id_col).alias("_hash"))
+    last_range = hashed.where(hash_range(F.col("_hash")) == per_class("_qb"))
+    ranked = last_range.withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy("_hash")))
+    return ranked.where(F.col("_rank") == per_class("_need")).select(label, "_hash").collect()
+
+
+def in_test(cutoffs: list[Row], salt: str, id_col: str = ID, label: str = LABEL) -> Column:
+    """Whether a row lies at or before the cut-off of its class."""
+    if not cutoffs:
+        return F.lit(False)
+    last = F.create_map(*[F.lit(x) for r in cutoffs for x in (r[label], r["_hash"])])
+    return F.coalesce(split_hash(salt, id_col) <= F.element_at(last, F.col(label)), F.lit(False))
+
+
 def stratified_split(
     df: DataFrame,
     fraction: float = 0.2,
@@ -90,24 +115,11 @@ def stratified_split(
 ) -> DataFrame:
     """Rows with a non-null label, all columns kept, plus boolean ``out``.
 
-    The per-class bounds are computed first (one small aggregation whose
-    result, one row per class, is collected); the split itself is then a
-    narrow pass plus a ranking of the few rows in each class's boundary bucket.
+    Ids must be unique. Finding the cut-offs reads only the id and label columns.
     """
-    rows = split_bounds(df, fraction, salt, id_col, label).collect()
     labelled = df.where(F.col(label).isNotNull())
-    hb = F.conv(F.substring(split_hash(salt, id_col), 1, HASH_BUCKET_HEX_DIGITS), 16, 10).cast("long")
-    if not rows:
-        return labelled.withColumn(out, F.lit(False))
-    qb = F.create_map(*[x for r in rows for x in (F.lit(r[label]), F.lit(int(r["_qb"])))])
-    need = F.create_map(*[x for r in rows for x in (F.lit(r[label]), F.lit(int(r["_need"])))])
-    placed = labelled.withColumn("_hb", hb).withColumn("_qb", F.element_at(qb, F.col(label)))
-    outside = placed.where(F.col("_hb") != F.col("_qb")).withColumn(out, F.col("_hb") < F.col("_qb"))
-    in_bucket = Window.partitionBy(label).orderBy(split_hash(salt, id_col), F.col(id_col))
-    inside = placed.where(F.col("_hb") == F.col("_qb")).withColumn(
-        out, F.row_number().over(in_bucket) <= F.element_at(need, F.col(label))
-    )
-    return outside.unionByName(inside).drop("_hb", "_qb")
+    cutoffs = class_cutoffs(labelled, fraction, salt, id_col, label)
+    return labelled.withColumn(out, in_test(cutoffs, salt, id_col, label))
 
 
 def stratified_shards(holdout: DataFrame, salt: str = "42:shard:", id_col: str = ID, label: str = LABEL) -> DataFrame:
@@ -126,6 +138,6 @@ def assign_parts(
 ) -> DataFrame:
     """Every labelled row with ``part``: 'train', 'test_1' or 'test_2'."""
     split = stratified_split(samples, fraction, salt, id_col, label)
-    train = split.where(~F.col("is_test")).drop("is_test").withColumn("part", F.lit("train"))
-    shards = stratified_shards(split.where(F.col("is_test")).drop("is_test"), shard_salt, id_col, label)
-    return train.unionByName(shards.withColumnRenamed("shard", "part"))
+    halves = class_cutoffs(split.where("is_test"), 0.5, shard_salt, id_col, label)
+    shard = F.when(in_test(halves, shard_salt, id_col, label), "test_2").otherwise("test_1")
+    return split.withColumn("part", F.when(F.col("is_test"), shard).otherwise("train")).drop("is_test")

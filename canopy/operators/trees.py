@@ -7,8 +7,9 @@ per class; a row's class scores are the sums over trees, its prediction the
 class with the highest score (ties to the lowest code), and its probabilities
 the softmax of the scores.
 
-A model does not grow with the data, so it is collected once and shipped with a vectorised pandas UDF. Scoring is then a narrow
-projection with no join and no shuffle, identical for tables and streams.
+A model does not grow with the data, so it is collected once and shipped with a
+vectorised Arrow function. Scoring is then a narrow projection with no join and
+no shuffle, identical for tables and streams.
 """
 
 from __future__ import annotations
@@ -20,9 +21,13 @@ from pyspark.sql import types as T
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from canopy.workspace import ship_package
 
+#: Rows scored together.
+BLOCK_ROWS = 16_384
+
 SPLITS_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.StringType(), False),
@@ -95,8 +100,8 @@ class TreeEnsemble:
                             tuple(names.get(i, "") for i in range(max(names) + 1)) if names else ())
 
     # ---- scoring -----------------------------------------------------
-    # Scoring runs as vectorised pandas UDFs: Spark splits rows into Arrow
-    # batches, and per batch every tree is one NumPy comparison and gather.
+    # Scoring runs as vectorised Arrow functions: Spark splits rows into Arrow
+    # batches, and per batch every level of a tree is one NumPy comparison.
     # The model travels with the UDF (its size is checked when collected), so
     # scoring is a narrow projection with no join and no shuffle, for tables
     # and streams alike.
@@ -113,34 +118,36 @@ class TreeEnsemble:
         return pos, thr, vals, np.array(self.classes, dtype=np.int64)
 
     def scorer(self):
-        """(leaves_of, scores_of, classes): NumPy functions of a matrix of features, for use in tasks."""
+        """(leaf_of, scores_of, classes): NumPy functions of a matrix of features, for use in tasks."""
         ship_package(SparkSession.getActiveSession())
         pos, thr, vals, classes = self.arrays()
-        weights = (1 << np.arange(pos.shape[1])).astype(np.int64)
-
-        def leaves_of(x: np.ndarray) -> np.ndarray:
-            """Leaf number per row and tree; NaN (null) is never greater."""
-            leaves = np.zeros((len(x), len(pos)), dtype=np.int64)
-            for level, weight in enumerate(weights):
-                leaves += (x[:, pos[:, level]] > thr[:, level]) * weight
-            return leaves
-
-        def scores_of(x: np.ndarray, n_trees: int | None = None) -> np.ndarray:
-            lv = leaves_of(x)
-            out = np.zeros((x.shape[0], len(classes)))
-            for t in range(self.n_trees if n_trees is None else n_trees):
-                out += vals[t, lv[:, t]]
+
+        def leaf_of(x: np.ndarray, tree: int) -> np.ndarray:
+            """Leaf number of every row in one tree; NaN (null) is never greater."""
+            leaf = np.zeros(len(x), dtype=np.int64)
+            for level, (feature, threshold) in enumerate(zip(pos[tree], thr[tree])):
+                leaf += (x[:, feature] > threshold).astype(np.int64) << level
+            return leaf
+
+        def scores_of(x: np.ndarray) -> np.ndarray:
+            """Summed leaf scores, tree by tree in blocks of rows, so memory does not grow with the model."""
+            out = np.zeros((len(x), len(classes)))
+            for start in range(0, len(x), BLOCK_ROWS):
+                block, sums = np.asfortranarray(x[start:start + BLOCK_ROWS]), out[start:start + BLOCK_ROWS]
+                for tree in range(len(pos)):
+                    sums += vals[tree, leaf_of(block, tree)]
             return out
 
-        return leaves_of, scores_of, classes
+        return leaf_of, scores_of, classes
 
     def score_column(self, vector: Column) -> Column:
         """``array<double>`` of class scores (ascending class code)."""
-        _, scores_of, _ = self.scorer()
+        _, scores_of, classes = self.scorer()
 
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def scores(v: pd.Series) -> pd.Series:
-            return pd.Series(list(scores_of(to_matrix(v))))
+        @F.arrow_udf(T.ArrayType(T.DoubleType()))
+        def scores(vectors: pa.Array) -> pa.Array:
+            ends = np.arange(len(vectors) + 1, dtype="i4") * len(classes)
+            return pa.ListArray.from_arrays(ends, scores_of(arrow_matrix(vectors)).ravel())
 
         return scores(vector)
 
@@ -148,11 +155,9 @@ class TreeEnsemble:
         """Class with the highest score; the lowest code wins ties."""
         _, scores_of, classes = self.scorer()
 
-        @F.pandas_udf(T.IntegerType())
-        def predict(v: pd.Series) -> pd.Series:
-            if len(v) == 0:
-                return pd.Series([], dtype="int32")
-            return pd.Series(classes[scores_of(to_matrix(v)).argmax(axis=1)].astype("int32"))
+        @F.arrow_udf(T.IntegerType())
+        def predict(vectors: pa.Array) -> pa.Array:
+            return pa.array(classes[scores_of(arrow_matrix(vectors)).argmax(axis=1)], pa.int32())
 
         return predict(vector)
 
@@ -164,16 +169,12 @@ class TreeEnsemble:
         """
         _, scores_of, classes = self.scorer()
 
-        @F.pandas_udf(T.ArrayType(T.IntegerType()))
-        def predict(msgs: pd.Series) -> pd.Series:
-            sizes = [0 if m is None else len(m) for m in msgs]
-            flat = [r for m in msgs if m is not None for r in m]
-            pred = classes[scores_of(to_matrix(pd.Series(flat))).argmax(axis=1)] if flat else np.array([], dtype=np.int64)
-            out, i = [], 0
-            for m, k in zip(msgs, sizes):
-                out.append(None if m is None else pred[i:i + k].astype("int32").tolist())
-                i += k
-            return pd.Series(out)
+        @F.arrow_udf(T.ArrayType(T.IntegerType()))
+        def predict(messages: pa.Array) -> pa.Array:
+            best = classes[scores_of(arrow_matrix(messages.flatten())).argmax(axis=1)]
+            sizes = messages.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype("i4")
+            return pa.ListArray.from_arrays(ends, pa.array(best, pa.int32()), mask=messages.is_null())
 
         return predict(rows)
 
@@ -204,11 +205,18 @@ class TreeEnsemble:
         return spark.createDataFrame(split_rows, SPLITS_SCHEMA), spark.createDataFrame(leaf_rows, LEAVES_SCHEMA)
 
 
+def arrow_matrix(vectors: pa.Array) -> np.ndarray:
+    """The matrix of equal-length Arrow lists, without a Python object for each row; null -> NaN."""
+    if len(vectors) == 0:
+        return np.zeros((0, 0))
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), len(vectors[0]))
+
+
 def to_matrix(vectors: pd.Series) -> np.ndarray:
-    """Stack a series of equal-length vectors into a float matrix; null -> NaN."""
+    """The same of a pandas series of equal-length vectors."""
     if len(vectors) == 0:
         return np.zeros((0, 0))
-    return np.array([np.asarray(v, dtype=np.float64) if v is not None else [] for v in vectors], dtype=np.float64)
+    return np.concatenate(vectors.to_list()).astype(np.float64).reshape(len(vectors), -1)
 
 
 def softmax(scores: Column) -> Column:

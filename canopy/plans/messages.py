@@ -14,7 +14,7 @@ from canopy.operators.split import stratified_shards
 from canopy.plans.context import SHARD_SALT, Folder
 from canopy.sources.archive import archive_contents, archive_messages, read_archive
 from canopy.sources.topics import as_topic_rows, write_topic_files
-from canopy.workspace import new_run_dir
+from canopy.workspace import materialize, new_run_dir
 from canopy.plans.sql_fragments import QUANT_LIST, feature_messages_ctes, raw_messages_ctes, scaler_ctes, split_ctes
 
 
@@ -56,12 +56,10 @@ def publish_replay(replayed: DataFrame, topic_dir: str, topic: str = "raw_data",
 
 def replay_holdout_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the hold-out into a raw topic folder; one row per message written."""
-    f = Folder(spark, folder)
-    replayed = replay_messages(f.holdout)
-    topic_dir = posixpath.join(new_run_dir(spark, "replay"), "raw_data")
-    publish_replay(replayed, topic_dir)
-    written = spark.read.parquet(topic_dir).select(F.col("key").cast("string").alias("key"), F.col("offset").alias("seq"))
-    return written.join(replayed.select("key", "seq", "n_rows", "first_sample_id", "last_sample_id"), ["key", "seq"])
+    run = new_run_dir(spark, "replay")
+    replayed = materialize(replay_messages(Folder(spark, folder).holdout), posixpath.join(run, "messages"))
+    publish_replay(replayed, posixpath.join(run, "raw_data"))
+    return replayed.select("key", "seq", "n_rows", "first_sample_id", "last_sample_id")
 
 
 def source_message_summary(spark: SparkSession, folder: str) -> DataFrame:

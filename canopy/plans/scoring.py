@@ -151,9 +151,8 @@ def _curve_partials(model: TreeEnsemble):
     running sums over trees are NumPy array operations, and only one row per
     tree count leaves each task for the final (tiny) aggregation.
     """
-    pos, thr, vals, classes = model.arrays()
-    n_trees = model.n_trees
-    weights = (1 << np.arange(pos.shape[1])).astype(np.int64)
+    leaf_of, _, classes = model.scorer()
+    vals, n_trees = model.arrays()[2], model.n_trees
 
     def run(batches):
         loss = np.zeros(n_trees)
@@ -162,14 +161,13 @@ def _curve_partials(model: TreeEnsemble):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = to_matrix(pdf["features"])
+            x = np.asfortranarray(to_matrix(pdf["features"]))
             y = pdf[LABEL].to_numpy()
             k = np.searchsorted(classes, y)
-            leaves = ((x[:, pos] > thr) * weights).sum(axis=2)
             scores = np.zeros((len(pdf), len(classes)))
             rows = np.arange(len(pdf))
             for t in range(n_trees):
-                scores += vals[t, leaves[:, t]]
+                scores += vals[t, leaf_of(x, t)]
                 top = scores.max(axis=1)
                 lse = np.log(np.exp(scores - top[:, None]).sum(axis=1)) + top
                 loss[t] += (lse - scores[rows, k]).sum()

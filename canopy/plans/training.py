@@ -72,5 +72,5 @@ def train_cover_model(spark: SparkSession, folder: str, rounds: int = 1000, dept
     counts = metrics.pair_counts(after)
     metrics.classification_report(counts).write.parquet(posixpath.join(run, "report"))
     metrics.accuracy_summary(counts).write.parquet(posixpath.join(run, "accuracy"))
-    export_parts(f.samples, posixpath.join(run, "splits"), run)
+    export_parts(f.samples, posixpath.join(run, "splits"))
     return after

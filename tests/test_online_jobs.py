@@ -132,7 +132,7 @@ def test_an_invalid_message_can_end_the_job(spark, sf0001, tmp_path):
 
 def test_csv_files_alone_give_the_same_messages(spark, sf0001, tmp_path):
     f = Folder(spark, sf0001)
-    export_parts(f.samples, f"{tmp_path}/csv", f"{tmp_path}/work")
+    export_parts(f.samples, f"{tmp_path}/csv")
     plain = online.replay_csv(spark, f"{tmp_path}/csv", f.model(), f"{tmp_path}/plain").collect()
     for part in ("train", "test_1", "test_2"):  # as other tools write it: an index column, 13.0 for 13, and NA
         table = spark.read.option("header", True).csv(f"{tmp_path}/csv/{part}")
