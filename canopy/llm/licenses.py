@@ -2,11 +2,13 @@
 
 Names are found as phrases. Notices are found by an exact set-similarity join:
 a block of text matches a template when it holds at least a given share of the
-template's distinct words. Words are put in order of how few documents have
-them. A block that holds enough of a template must then hold one of the
-template's first few words (prefix filter), must have enough words (length
-filter), and its first common word must leave enough words to come in both
-(positional filter). Only what passes is compared in full.
+template's distinct words. Template words have one global order, from those in
+fewest documents on, and both sides of the join keep it. A block that holds
+enough of a template must then hold one of the template's first few words
+(prefix filter) and enough template words in all (length filter). The first word
+that both have is followed, on either side, only by later words of the order, so
+enough of them must still come on both sides (positional filter). Only what
+passes is compared in full.
 """
 
 from __future__ import annotations
@@ -64,38 +66,52 @@ def phrase_starts(words: Column, phrase: list[str]) -> Column:
 
 
 def template_index(spark: SparkSession, worded: DataFrame, templates: dict[str, str]) -> DataFrame:
-    """(label, tokens, needed): each template's distinct words, from those in fewest documents on."""
+    """(label, ordered): each template's distinct words with how many documents have them, rarest first."""
     texts = spark.createDataFrame([(label, text) for label, text in templates.items()], "label string, template string")
     tokens = texts.select("label", F.explode(F.array_distinct(plain_words(F.col("template")))).alias("token"))
     vocabulary = sorted({row.token for row in tokens.select("token").collect()})
     found = worded.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("token"))
-    ordered = tokens.join(found.groupBy("token").count(), "token", "left")
-    ordered = ordered.groupBy("label").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token"))).alias("ordered"))
-    return ordered.select("label", F.transform("ordered", lambda x: x["token"]).alias("tokens"))
+    counted = tokens.join(found.groupBy("token").count(), "token", "left")
+    word = F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token")
+    return counted.groupBy("label").agg(F.array_sort(F.collect_list(word)).alias("ordered"))
 
 
-def notices(worded: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
-    """(doc_id, label, share) for each template that a block of a document holds; the best block counts.
+def text_blocks(worded: DataFrame, longest: int) -> DataFrame:
+    """(doc_id, block): the distinct words of blocks that overlap by half, so any passage of ``longest`` words lies within one."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - longest - 1, F.lit(0)), F.lit(longest))
+    block = lambda start: F.array_distinct(F.slice("words", start + 1, 2 * longest))
+    return worded.select("doc_id", F.explode(F.transform(starts, block)).alias("block"))
+
 
-    Blocks overlap by half, so any passage as long as the longest template lies within one.
+def candidates(worded: DataFrame, longest: int, index: DataFrame, containment: float) -> DataFrame:
+    """(doc_id, label, tokens, known) of text blocks that may hold enough words of a template.
+
+    ``known`` are the template words of the block, in the global order. A pair
+    can come more than once.
     """
+    order = index.select(F.explode("ordered").alias("w")).select("w.*").distinct().orderBy("n", "token").collect()
+    tokens = F.transform("ordered", lambda w: w["token"])
+    needed = F.ceil(F.size("ordered") * F.lit(containment) - F.lit(1e-9))
+    prefix = index.select("label", tokens.alias("tokens"), needed.alias("needed"), F.posexplode(tokens).alias("place", "token"))
+    prefix = prefix.where(F.size("tokens") - F.col("place") >= F.col("needed"))
+    first_words = F.array(*[F.lit(row.token) for row in prefix.select("token").distinct().orderBy("token").collect()])
+
+    known = F.array_intersect(F.array(*[F.lit(row.token) for row in order]), "block")
+    blocks = text_blocks(worded.where(F.arrays_overlap("words", first_words)), longest).select("doc_id", known.alias("known"))
+    places = F.transform("known", lambda token, i: F.struct(token.alias("token"), (F.size("known") - i).alias("to_come")))
+    shared = F.filter(places, lambda place: F.array_contains(first_words, place["token"]))
+    pairs = blocks.select("doc_id", "known", F.inline(shared)).join(prefix, "token")
+    return pairs.where(F.col("to_come") >= F.col("needed")).select("doc_id", "label", "tokens", "known")
+
+
+def notices(worded: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
+    """(doc_id, label, share) for each template that a block of a document holds; the best block counts."""
     spark = worded.sparkSession
     index = materialize(template_index(spark, worded, templates), posixpath.join(new_run_dir(spark, "licenses"), "templates"))
-    needed = F.ceil(F.size("tokens") * F.lit(containment) - F.lit(1e-9))
-    index = index.withColumn("needed", needed)
-    prefix = index.select("label", "tokens", "needed", F.posexplode("tokens").alias("place", "token")).where(
-        F.col("place") <= F.size("tokens") - F.col("needed")
-    )
-    rare = F.array(*[F.lit(row.token) for row in prefix.select("token").distinct().orderBy("token").collect()])
-    half = max(len(text.split()) for text in templates.values()) * 2
-
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - half - 1, F.lit(0)), F.lit(half))
-    blocks = worded.where(F.arrays_overlap("words", rare)).select("doc_id", F.explode(F.transform(starts, lambda i: F.array_distinct(F.slice("words", i + 1, 2 * half)))).alias("block"))
-    pairs = blocks.withColumn("token", F.explode(F.array_intersect("block", rare))).join(prefix, "token")
-    fits = (F.size("block") >= F.col("needed")) & (F.size("tokens") - F.col("place") >= F.col("needed"))
-    share = F.size(F.array_intersect("tokens", "block")) / F.size("tokens")
-    matched = pairs.where(fits).select("doc_id", "label", share.alias("share")).where(F.col("share") >= containment - 1e-9)
-    return matched.groupBy("doc_id", "label").agg(F.max("share").alias("share"))
+    longest = max(len(text.split()) for text in templates.values()) * 2
+    share = F.size(F.array_intersect("tokens", "known")) / F.size("tokens")
+    compared = candidates(worded, longest, index, containment).select("doc_id", "label", share.alias("share"))
+    return compared.where(F.col("share") >= containment - 1e-9).groupBy("doc_id", "label").agg(F.max("share").alias("share"))
 
 
 def scan_licenses(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -162,6 +163,30 @@ def test_licenses(spark):
     assert 0.8 <= got[len(odd_texts())].score < 1
 
 
+def test_notices_equal_a_comparison_of_every_block_with_every_template(spark):
+    # Made up: shuffled shares of template words between other words, about the threshold.
+    rng, texts = random.Random(3), []
+    words_of = lambda text: [w for w in re.split("[^a-z0-9]+", text.lower()) if w]
+    for i in range(60):
+        words = sorted(set(words_of(rng.choice(list(licenses.TEMPLATES.values())))))
+        texts.append(" ".join(rng.sample(words, int(len(words) * rng.uniform(0.05, 1))) + prose(i, 20).split()))
+    worded = corpus(spark, texts).select("doc_id", licenses.plain_words(F.col("text")).alias("words"))
+    got = {(r.doc_id, r.label): r.share for r in licenses.notices(worded, licenses.TEMPLATES, 0.8).collect()}
+    shares = {}
+    for i, text in enumerate(texts):
+        for label, template in licenses.TEMPLATES.items():
+            tokens = set(words_of(template))
+            shares[i, label] = len(tokens & set(words_of(text))) / len(tokens)
+    assert got == {pair: share for pair, share in shares.items() if share >= 0.8 - 1e-9} and 5 < len(got) < 60
+
+    # A rare first word alone makes no candidate: too few template words follow it.
+    index = licenses.template_index(spark, worded, licenses.TEMPLATES).cache()
+    found = {(r.doc_id, r.label) for r in licenses.candidates(worded, 100, index, 0.8).collect()}
+    first = {r.label: {w.token for w in r.ordered[: len(r.ordered) - math.ceil(0.8 * len(r.ordered)) + 1]} for r in index.collect()}
+    by_prefix = {(i, label) for i, text in enumerate(texts) for label in first if first[label] & set(words_of(text))}
+    assert set(got) <= found < by_prefix and len(found) < len(by_prefix) / 2
+
+
 def test_tables_without_rows(spark):
     none = corpus(spark).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
