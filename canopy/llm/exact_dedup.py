@@ -21,6 +21,9 @@ from canopy.workspace import materialize, new_run_dir
 #: A chunk ends with the first sentence that ends after 2000 characters, and after 8000 at the latest.
 CHUNK = r"(?s).{2000,8000}?[.!?] |.{1,8000}"
 
+#: A group of equal texts is dealt to at most so many tasks, one for each bit of a long.
+PARTS = 64
+
 
 def hashed(chunk: Column, bits: int) -> Column:
     """The leading ``bits`` of the chunk's 64-bit hash."""
@@ -51,8 +54,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     recipes = chunked.select("doc_id", F.sha2("text", 256).alias("text_sha256"), F.transform("chunks", identifier).alias("recipe"))
     recipes = materialize(recipes, posixpath.join(new_run_dir(docs.sparkSession, "exact-dedup"), "recipes"))
-    groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    # Rows of a frequent recipe lie in several parts, each of which gets the one row of their group.
+    recipes = recipes.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    parts = F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")
+    groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"), parts)
+    groups = groups.withColumn("part", F.explode(F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("parts", part) == 1)))
+    return recipes.join(groups, ["recipe", "part"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
