@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.features import FEATURES, ID, LABEL
-from canopy.operators import importance, metrics
+from canopy.functions.features import FEATURES, ID, LABEL, QUANTITATIVE
+from canopy.operators import importance, metrics, profile, segments
 from canopy.operators.scaler import Scaler, apply_scaler
 from canopy.operators.trees import TreeEnsemble, log_softmax_at, model_feature_usage as usage_of, softmax, to_matrix
 from canopy.plans.context import DEFAULT_MODEL, Folder
@@ -144,6 +144,21 @@ def permutation_importance(spark: SparkSession, folder: str, model_id: str = DEF
     return importance.permutation_importance(holdout, f.model(model_id), FEATURES, holdout.count())
 
 
+def weakest_segments(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """The kinds of terrain where the stored model fails most on the hold-out.
+
+    Quantitative features are cut at the quartiles of all samples; a flag makes a band where it is set.
+    """
+    f = Folder(spark, folder)
+    described = profile.describe(f.samples, [F.col(c) for c in QUANTITATIVE], QUANTITATIVE).collect()
+    quartiles = {r["feature"]: (r["q25"], r["q50"], r["q75"]) for r in described}
+    bands = [segments.quartile_band(F.col(c), quartiles[c]) if c in quartiles else F.when(F.col(c) == 1, 1) for c in FEATURES]
+    bands = F.array(*[F.struct(F.lit(i).alias("feature"), band.alias("band")) for i, band in enumerate(bands)])
+    rows = f.holdout.select(LABEL, F.filter(bands, lambda b: b["band"].isNotNull()).alias("bands"), f.scaler.vector_from_columns().alias("features"))
+    judged = f.model(model_id).predict_vectors(rows).select("bands", (F.col("y_pred") != F.col(LABEL)).alias("wrong"))
+    return segments.weakest_segments(judged, FEATURES)
+
+
 def _curve_partials(model: TreeEnsemble):
     """Per-partition sums of log loss and hits for every prefix of the ensemble.
 
