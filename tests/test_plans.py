@@ -53,3 +53,29 @@ def test_ranges_stay_even_with_equal_and_extreme_times(spark):
     numbered = number_rows(rows, order, bucket).select("t", "offset", "ordinal").collect()
     in_order = sorted(numbered, key=lambda r: (r["t"] is not None, r["t"] or 0, r["offset"]))
     assert [r["ordinal"] for r in in_order] == list(range(20_000))
+
+
+def test_payloads_are_not_parsed_again_by_filters(spark, sf0001):
+    """A filter on decoded columns stays above the decoding."""
+    topic = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
+    for rows in (
+        messages.explode_raw_messages(topic("raw_messages")), messages.explode_feature_messages(topic("feature_messages")),
+        messages.explode_result_messages(topic("result_messages")),
+    ):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+        assert filters and not any("from_json" in line for line in filters)
+
+
+def test_plain_payloads_are_judged_as_others(spark):
+    """Made-up payloads: the short way for plain ones gives the reasons of the full reading."""
+    results = {
+        '{"y_pred": [1, 2], "y_true": [1, 2]}': None, ' {"y_true":[1],"y_pred":[2.0]}\n': None, '{"y_pred": [], "y_true": []}': "empty",
+        '{"y_pred": [1], "y_true": [1, 2]}': "length_mismatch", '{"y_pred": [1], "y_true": [1]} x': "not_json", '{"y_pred": [1,, 2], "y_true": [1, 2]}': "not_json",
+        '{"y_pred": [1], "y_true": [1]},{"y_pred": [1]}': "not_json", '{"y_pred": [1], "y_pred": [1]}': "missing_field", '{"y_pred": [1.5], "y_true": [1]}': "not_int_array",
+    }
+    raw = {'[{"elevation": 1}]': None, '[{"elevation": 1}] x': "not_json", '[{"elevation": tru}]': "not_json", '[]': "empty", '[{"other": [1]}]': None, '[1]': "bad_record"}
+    for expected, decode in ((results, messages.decode_result_messages), (raw, messages.decode_raw_messages)):
+        rows = [(None, bytearray(text, "utf-8"), "made-up", 0, i) for i, text in enumerate(expected)]
+        topic = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long").withColumn("timestamp", F.current_timestamp())
+        assert [r.reason for r in decode(topic).orderBy("offset").collect()] == list(expected.values())
