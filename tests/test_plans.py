@@ -9,6 +9,7 @@ from canopy.operators import messages
 from canopy.operators.sequence import number_rows, range_bucket
 from canopy.operators.split import assign_parts
 from canopy.plans.context import Folder
+from canopy.plans.messages import profile_stream_features
 from canopy.plans.splitting import export_parts
 
 
@@ -79,3 +80,8 @@ def test_plain_payloads_are_judged_as_others(spark):
         rows = [(None, bytearray(text, "utf-8"), "made-up", 0, i) for i, text in enumerate(expected)]
         topic = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long").withColumn("timestamp", F.current_timestamp())
         assert [r.reason for r in decode(topic).orderBy("offset").collect()] == list(expected.values())
+
+
+def test_a_profile_reads_its_input_once(spark, sf0001):
+    """All figures come from the written counts of distinct values."""
+    assert "from_json" not in profile_stream_features(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
