@@ -10,6 +10,7 @@ from canopy.operators.sequence import number_rows, range_bucket
 from canopy.operators.split import assign_parts
 from canopy.plans.context import Folder
 from canopy.plans.messages import profile_stream_features
+from canopy.plans.scoring import accuracy_on_unseen_samples
 from canopy.plans.splitting import export_parts
 
 
@@ -85,3 +86,9 @@ def test_plain_payloads_are_judged_as_others(spark):
 def test_a_profile_reads_its_input_once(spark, sf0001):
     """All figures come from the written counts of distinct values."""
     assert "from_json" not in profile_stream_features(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_feature_values_of_all_samples_are_not_sent_to_every_task(spark, sf0001):
+    """Values seen in training are as many as the samples, so they meet by a shuffle."""
+    plan = plan_of(accuracy_on_unseen_samples(spark, sf0001))
+    assert "SortMergeJoin [values" in plan
