@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from canopy.operators.boosting import BoostingParams, train_softmax_trees
+from canopy.operators.boosting import BoostingParams, _block, _histogram, _weighted, train_softmax_trees
 from canopy.operators.scaler import Scaler, apply_scaler, fit_scaler
 from canopy.operators.split import stratified_split
 from canopy.operators.trees import TreeEnsemble
@@ -93,3 +93,17 @@ def test_boosting_laws(spark, small_train):
     counts = train.groupBy("cover_type").count().orderBy(F.col("count").desc(), "cover_type").first()
     majority = test.select(F.avg((F.col("cover_type") == counts["cover_type"]).cast("double"))).first()[0]
     assert acc > majority
+
+
+def test_weights_of_a_round_are_summed_by_leaf_and_cell(spark):
+    """Sums over rows weighed once a round equal plain ones, for wide features, flags and constants."""
+    rng = np.random.default_rng(1)
+    k, bins = rng.integers(0, 3, 500), np.stack([rng.integers(0, 5, 500), rng.random(500) < 0.1, np.zeros(500)], axis=1).astype("u1")
+    block = {name: column[0].as_py() for name, column in zip(("k", "bins", "scores"), _block(k.astype("u1"), bins, np.zeros((500, 3))).columns)}
+    weighted = _weighted(spark.sparkContext.parallelize([block], 1), [], 3, 3)
+    found = _histogram(weighted, [(0, 1)], 3, np.array([0, 5, 7, 8]))
+    gradients = np.rint((1 / 3 - (k[:, None] == np.arange(3))) * 2**20)
+    for feature, first in enumerate((0, 5, 7)):
+        for value in range((5, 2, 1)[feature]):
+            rows = (bins[:, 0] > 1) & (bins[:, feature] == value)
+            assert found[:3, 0, first + value].tolist() == gradients[rows].sum(axis=0).tolist()
