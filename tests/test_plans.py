@@ -10,6 +10,7 @@ from canopy.operators.sequence import number_rows, range_bucket
 from canopy.operators.split import assign_parts
 from canopy.plans.context import Folder
 from canopy.plans.messages import profile_stream_features
+from canopy.plans.retraining import training_rows
 from canopy.plans.scoring import accuracy_on_unseen_samples
 from canopy.plans.splitting import export_parts
 
@@ -92,3 +93,11 @@ def test_feature_values_of_all_samples_are_not_sent_to_every_task(spark, sf0001)
     """Values seen in training are as many as the samples, so they meet by a shuffle."""
     plan = plan_of(accuracy_on_unseen_samples(spark, sf0001))
     assert "SortMergeJoin [values" in plan
+
+
+def test_holdout_values_are_not_sent_to_every_task(spark, sf0001):
+    """Stream records meet the hold-out by a shuffle as well."""
+    samples = Folder(spark, sf0001).samples
+    records = samples.select(F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"), F.col("cover_type").alias("y_true"))
+    plan = plan_of(training_rows(samples, records, samples, [1, 2, 3]))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
