@@ -5,7 +5,8 @@
    counts, group by group.
 2. Nearly equal sets differ in few n-grams. Dealt to slightly more groups than
    that, at least one group is the same in both. Sets that such groups connect
-   come into one tree; documents with the same set go on as one.
+   come into one tree; documents with the same set go on as one. Groups of very
+   few n-grams are passed over, so that trees do not grow with the corpus.
 3. Each document is first tried with the smallest id that it shares a group with.
    This joins most large groups of near copies with one comparison a document.
 4. Where a tree still holds several components, its points are packed into the
@@ -33,6 +34,8 @@ from canopy.workspace import materialize, new_run_dir, ship_package
 
 #: Points in a leaf of the tree.
 LEAF = 64
+#: Ways of dealing a set to groups, tried until enough of them are filled.
+DEALS = 8
 #: So many ids, of a few dozen bytes each, are sent to all tasks; more are joined by a shuffle.
 FEW = 2_000_000
 
@@ -51,26 +54,40 @@ def folded(points: np.ndarray, n_groups: int) -> np.ndarray:
     return points
 
 
+def size_class(size: int) -> tuple[int, int]:
+    """The first size of the class of ``size`` and the first one after it; a doubling has four classes."""
+    step = 1 << max(0, size.bit_length() - 3)
+    return size // step * step, size // step * step + step
+
+
 def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of groups of the set; every set with ``percent`` per cent in common has one of them too.
 
-    Pairs meet in the size class of the larger set, from a power of two to the
-    next, so a set also takes part in a class above if its partners may lie there.
+    Pairs meet in the size class of the larger set, so a set also takes part in
+    classes above if its partners may lie there. Groups that hold few shingles are
+    passed over: in a large corpus, frequent phrases alone would connect most sets
+    by them. If no more groups are left than can differ, the set is also dealt to
+    groups in another way; so are all partners that it shares no group with by then.
     """
     size, found = len(shingles), []
-    own = size_class = size.bit_length() - 1
-    while size_class == own or 100 * size >= percent << size_class:
-        differing = 2 * ((2 << size_class) - 1) * (100 - percent) // (100 + percent)
-        n_groups = differing + 3 + differing // 12
-        group = (shingles % np.uint64(n_groups)).astype("i8")
-        sums = np.zeros(n_groups, "u8")
-        np.add.at(sums, group, shingles)
-        filled = np.flatnonzero(np.bincount(group, minlength=n_groups))
+    first, end = size_class(size)
+    while 100 * size >= percent * first:
+        differing = 2 * (end - 1) * (100 - percent) // (100 + percent)
         if differing:  # sets of such a size are else linked only if they are equal
-            found.append(scrambled(sums[filled] + scrambled(np.uint64(size_class << 32) + filled.astype("u8"))))
-            if len(filled) <= differing:  # all groups that are equal may be empty ones
-                found.append(scrambled(np.array([size_class], "u8")))
-        size_class += 1
+            n_groups = differing + 2 + differing // 12
+            held = percent * first // (100 * n_groups)  # by a group of the smallest set, on average
+            for deal in range(DEALS if held > 1 else 1):
+                dealt = scrambled(shingles + np.uint64(deal)) if deal else shingles
+                group = (dealt % np.uint64(n_groups)).astype("i8")
+                sums = np.zeros(n_groups, "u8")
+                np.add.at(sums, group, shingles)
+                filled = np.flatnonzero(np.bincount(group, minlength=n_groups) >= max(1, held // 2 - deal))
+                found.append(scrambled(sums[filled] + scrambled(np.uint64((first << 28) + (deal << 24)) + filled.astype("u8"))))
+                if len(filled) > differing:
+                    break
+            else:  # all groups that are equal may be empty ones
+                found.append(scrambled(np.array([first], "u8")))
+        first, end = size_class(end)
     return np.concatenate(found) if found else np.empty(0, "u8")
 
 

@@ -74,3 +74,11 @@ def test_linked_sets_share_a_group_and_counts_bound_their_overlap(percent):
                 assert np.intersect1d(ngram_join.group_keys(whole, percent), ngram_join.group_keys(other, percent)).size
             points = [ngram_join.count_vector(s) for s in (whole, other)]
             assert np.minimum(*[ngram_join.folded(p, min(map(len, points))) for p in points]).sum() >= common
+
+
+def test_frequent_phrases_connect_no_unrelated_sets():
+    rng = np.random.default_rng(5)
+    frequent = rng.integers(0, 1 << 63, 12, "u8")
+    sets = [np.unique(np.r_[rng.choice(frequent, 6, replace=False), rng.integers(0, 1 << 63, 124, "u8")]) for _ in range(3000)]
+    _, counts = np.unique(np.concatenate([ngram_join.group_keys(s, 90) for s in sets]), return_counts=True)
+    assert (counts - 1).sum() < 0.01 * len(sets)
