@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from canopy.operators.boosting import BoostingParams, _block, _histogram, _weighted, train_softmax_trees
+from canopy.operators.boosting import BoostingParams, _binned, _block, _histogram, _weighted, train_softmax_trees
 from canopy.operators.scaler import Scaler, apply_scaler, fit_scaler
 from canopy.operators.split import stratified_split
 from canopy.operators.trees import TreeEnsemble
@@ -107,3 +107,19 @@ def test_weights_of_a_round_are_summed_by_leaf_and_cell(spark):
         for value in range((5, 2, 1)[feature]):
             rows = (bins[:, 0] > 1) & (bins[:, feature] == value)
             assert found[:3, 0, first + value].tolist() == gradients[rows].sum(axis=0).tolist()
+
+
+def test_many_flags_are_summed_as_each_alone(spark):
+    rng = np.random.default_rng(2)
+    flags, weights = (rng.random((19, 300)) < 0.3).astype("u1"), rng.integers(-99, 99, (6, 300)).astype("i4")
+    found = _histogram(spark.sparkContext.parallelize([(flags, weights)], 1), [(4, 0)], 3, np.arange(0, 39, 2))
+    for feature in range(19):
+        for value in (0, 1):
+            rows = (flags[4] == 1) & (flags[feature] == value)
+            assert found[:, 0, 2 * feature + value].tolist() == weights[:, rows].sum(axis=1).tolist()
+
+
+def test_bins_count_the_borders_below_a_value(spark):
+    rows = spark.createDataFrame([(0, [1.0, None]), (1, [1.5, float("nan")]), (2, [9.0, -0.0])], "k int, features array<double>")
+    bins = [list(r["bins"]) for r in _binned(rows.coalesce(1), [[1.0, 2.0], [0.0, 3.0, 4.0]]).orderBy("k").collect()]
+    assert bins == [[0, 0], [1, 3], [2, 0]]
