@@ -48,6 +48,19 @@ def test_only_whole_json_is_valid(spark):
     assert reasons(spark, cases, payloads.parse_results, payloads.result_reason) == list(cases.values())
 
 
+def test_whole_number_payloads_are_read_as_such_only_if_nothing_is_lost(spark):
+    """Payloads are made up, some of them broken on purpose; what is not read here takes the general way."""
+    payload = lambda pred, true="1, -3": f'{{"y_pred": [{pred}], "y_true": [{true}]}}'.encode()
+    cases = {
+        payload("1, 2"): True, payload("", ""): True, payload("1.0, 2"): False, payload("null, 2"): False, payload("01, 2"): False,
+        payload("1 2"): False, payload("2147483648, 2"): False, payload("-2147483648, 2"): False, payload("1, 2") + b"]": False,
+        b'{"y_pred": [1], "y_pred": [1]}': False, b"": False,
+    }
+    rows = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(cases)], "i int, value binary")
+    found = rows.withColumn("codes", payloads.parse_codes(F.col("value"))).select("i", payloads.all_codes(F.col("codes")))
+    assert [r[1] for r in found.orderBy("i").collect()] == list(cases.values())
+
+
 def test_feature_payloads_take_nan_as_a_number_only(spark):
     row = ", ".join(["0.5"] * 53)
     cases = {
