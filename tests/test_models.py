@@ -119,6 +119,18 @@ def test_many_flags_are_summed_as_each_alone(spark):
             assert found[:, 0, 2 * feature + value].tolist() == weights[:, rows].sum(axis=1).tolist()
 
 
+def test_only_the_chosen_child_of_each_leaf_is_summed(spark):
+    rng = np.random.default_rng(4)
+    bins, weights = np.stack([rng.integers(0, 4, 400), rng.random(400) < 0.4, rng.random(400) < 0.7]).astype("u1"), rng.integers(-99, 99, (4, 400)).astype("i4")
+    went_right = np.array([True, False])
+    found = _histogram(spark.sparkContext.parallelize([(bins, weights)], 1), [(1, 0), (2, 0)], 2, np.array([0, 4, 6, 8]), went_right)
+    for leaf in (0, 1):
+        for feature, first in enumerate((0, 4, 6)):
+            for value in range((4, 2, 2)[feature]):
+                rows = (bins[1] == leaf) & (bins[2] == went_right[leaf]) & (bins[feature] == value)
+                assert found[:, leaf, first + value].tolist() == weights[:, rows].sum(axis=1).tolist()
+
+
 def test_bins_count_the_borders_below_a_value(spark):
     rows = spark.createDataFrame([(0, [1.0, None]), (1, [1.5, float("nan")]), (2, [9.0, -0.0])], "k int, features array<double>")
     bins = [list(r["bins"]) for r in _binned(rows.coalesce(1), [[1.0, 2.0], [0.0, 3.0, 4.0]]).orderBy("k").collect()]
